@@ -66,10 +66,14 @@ def write_report(df: DataFrame, path: str, files: int | None = None, mode: str =
     return df.sparkSession.read.parquet(path)
 
 
-def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """Register a table over files left in place; the schema comes from the files."""
+def external_table(
+    spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema=None, **options: str
+) -> DataFrame:
+    """Register a table over files left in place. The schema comes from the
+    files unless one is declared (declare it when partition values such as
+    '2025-01' must stay text rather than be inferred as dates)."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt, **options)
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
     return spark.table(name)
 
 
