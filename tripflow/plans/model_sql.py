@@ -108,3 +108,10 @@ MONTHLY_ZONE_REVENUE_SQL = f"""
       CAST(sum(trip_distance) AS DOUBLE) / count(trip_distance) AS avg_monthly_trip_distance
     FROM ({FACT_TRIPS_SQL})
     GROUP BY 1, 2, 3"""
+
+MODEL_ROW_COUNTS_SQL = f"""
+    SELECT 'stage_green_trips' AS model, count(*) AS row_count FROM ({STAGED_GREEN_TRIPS_SQL})
+    UNION ALL SELECT 'stage_yellow_trips', count(*) FROM ({STAGED_YELLOW_TRIPS_SQL})
+    UNION ALL SELECT 'stage_fhv_trips', count(*) FROM ({STAGED_FHV_TRIPS_SQL})
+    UNION ALL SELECT 'build_fact_trips', count(*) FROM ({FACT_TRIPS_SQL})
+    UNION ALL SELECT 'build_fact_fhv_trips', count(*) FROM ({FACT_FHV_TRIPS_SQL})"""
