@@ -1,19 +1,32 @@
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tripflow.operators.reduce import reduce_by_key
+from tripflow.operators.reduce import merge_pairs, reduce_by_key
 from tripflow.plans import quality
 from tripflow.sources.tables import Lake
 
 
 def add_pairs(a, b):
-    x = a[0] if a[0] == a[0] else None
-    y = b[0] if b[0] == b[0] else None
-    amount = y if x is None else (x if y is None else x + y)
+    """Sum amounts skipping NULL (NaN), add counts; elementwise on arrays."""
+    amount = np.where(np.isnan(a[0]), b[0], np.where(np.isnan(b[0]), a[0], a[0] + b[0]))
     return amount, a[1] + b[1]
 
 
+def test_merge_pairs_against_a_plain_loop():
+    rng = np.random.default_rng(3)
+    codes = rng.integers(0, 50, 2000)
+    vals = [rng.normal(size=2000), np.ones(2000)]
+    out_codes, merged = merge_pairs(codes, vals, lambda a, b: (a[0] + b[0], a[1] + b[1]))
+    for c, s, n in zip(out_codes, merged[0], merged[1]):
+        assert n == (codes == c).sum()
+        assert abs(s - vals[0][codes == c].sum()) < 1e-9
+    # An order-sensitive but associative merge (keep the leftmost) sees rows in input order.
+    first = merge_pairs(codes, [np.arange(2000.0)], lambda a, b: (a[0],))[1][0]
+    assert all(first[i] == np.flatnonzero(codes == c)[0] for i, c in enumerate(out_codes))
+
+
 def test_reduce_by_key_matches_built_in_aggregates(spark, odd):
     green = spark.read.parquet(f"{odd}/green_trips.parquet")
     pairs = green.select(

@@ -404,11 +404,11 @@ def hourly_revenue_with_zones(spark: SparkSession, data_dir: str, start: str = "
 
 
 def add_amount_and_count(a: tuple, b: tuple) -> tuple:
-    """Merge (amount, count) pairs: amounts add with NULL as nothing, counts add."""
-    x, y = a[0], b[0]
-    x = None if x is None or x != x else x
-    y = None if y is None or y != y else y
-    amount = y if x is None else (x if y is None else x + y)
+    """Merge (amount, count) pairs elementwise: amounts add with NULL (NaN)
+    as nothing, counts add."""
+    import numpy as np
+
+    amount = np.where(np.isnan(a[0]), b[0], np.where(np.isnan(b[0]), a[0], a[0] + b[0]))
     return amount, a[1] + b[1]
 
 
