@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import duration_seconds, file_period, payment_type_description, route_label
@@ -190,7 +190,8 @@ def trips_for_bases(
 def service_share(fact: DataFrame) -> DataFrame:
     """Each service's trips and share of all trips in percent, one decimal."""
     per = fact.groupBy("service_type").agg(F.count(F.lit(1)).alias("trips"))
-    total = F.sum("trips").over(Window.partitionBy())
+    # The total is an uncorrelated scalar subquery over the per-service counts.
+    total = per.select(F.sum("trips")).scalar()
     return per.select(
         "service_type", "trips", F.round(F.lit(100.0) * F.col("trips") / total, 1).alias("share_pct")
     )
