@@ -94,3 +94,21 @@ def test_report_filters_reach_the_scan(spark, small):
     plan = plan_text(reports.trips_on_day(Lake(spark, small).yellow(), "2024-01-15"))
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan and "LessThan(tpep_pickup_datetime" in plan
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp>" in plan
+
+
+def test_layout_is_reused_until_its_source_changes(spark, small, scratch):
+    import os
+    import uuid
+
+    from tripflow.plans import layout
+
+    src_dir = os.path.join(scratch, f"src-{uuid.uuid4().hex[:8]}")
+    Lake(spark, small).yellow().limit(50).write.parquet(src_dir)
+    name = f"layout_reuse_{uuid.uuid4().hex[:6]}"
+    first = layout.ensure_partitioned_table(spark.read.parquet(src_dir), name, "tpep_pickup_datetime", "pickup_date")
+    files_before = sorted(first.inputFiles())
+    again = layout.ensure_partitioned_table(spark.read.parquet(src_dir), name, "tpep_pickup_datetime", "pickup_date")
+    assert sorted(again.inputFiles()) == files_before
+    Lake(spark, small).yellow().limit(5).write.mode("append").parquet(src_dir)
+    changed = layout.ensure_partitioned_table(spark.read.parquet(src_dir), name, "tpep_pickup_datetime", "pickup_date")
+    assert changed.count() == 55

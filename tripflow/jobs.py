@@ -285,7 +285,9 @@ def day_trips_by_base(spark: SparkSession, data_dir: str, day: str = "2024-03-15
 
     lake = _lake(spark, data_dir)
     raw = lake.fhv()
-    table = layout.partitioned_table(raw, "fhv_trips_by_dropoff_date", "dropoff_datetime", "dropoff_date", ["dispatching_base_num"])
+    table = layout.ensure_partitioned_table(
+        raw, "fhv_trips_by_dropoff_date", "dropoff_datetime", "dropoff_date", ["dispatching_base_num"]
+    )
     day_rows = layout.scan_day(table, "dropoff_date", day).select(*raw.columns)
     return day_rows.orderBy(F.col("dispatching_base_num").asc_nulls_first())
 
@@ -435,16 +437,20 @@ def keyed_reduce_hourly_revenue(spark: SparkSession, data_dir: str, start: str =
 PARTITIONED_YELLOW = "yellow_trips_partitioned"
 
 
-def _partitioned_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
+def _partitioned_yellow(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
+    """The date-partitioned yellow table, reused while its source is unchanged."""
     from tripflow.plans import layout
 
     lake = _lake(spark, data_dir)
-    return layout.partitioned_table(lake.yellow(), PARTITIONED_YELLOW, "tpep_pickup_datetime", "pickup_date", ["VendorID"])
+    return layout.ensure_partitioned_table(
+        lake.yellow(), PARTITIONED_YELLOW, "tpep_pickup_datetime", "pickup_date", ["VendorID"], rebuild=rebuild
+    )
 
 
 def build_partitioned_yellow_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yellow trips in a table partitioned by pickup date, sorted by vendor."""
-    return _partitioned_yellow(spark, data_dir)
+    """Yellow trips copied into a table partitioned by pickup date and sorted
+    by vendor within each file (always rewritten)."""
+    return _partitioned_yellow(spark, data_dir, rebuild=True)
 
 
 def yellow_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
