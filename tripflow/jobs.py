@@ -306,6 +306,15 @@ def busiest_fhv_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.busiest_month(fact)
 
 
+def fhv_monthly_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly for-hire fact trips per pickup borough and zone."""
+    from tripflow.plans import reports
+
+    lake = _lake(spark, data_dir)
+    fact = models.fact_fhv_trips(models.stage_fhv(lake.fhv()), models.dim_zones(lake.zones()))
+    return reports.monthly_zone_trips(fact)
+
+
 def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from tripflow.plans import reports
 
@@ -368,7 +377,9 @@ def monthly_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lake = _lake(spark, data_dir)
     report = revenue.monthly_location_revenue(revenue.union_common_columns(lake.green(), lake.yellow()))
-    return catalog.write_report(report, session.report_location(spark, "monthly_location_revenue"), files=1)
+    return catalog.write_report(
+        report, session.report_location(spark, "monthly_location_revenue"), files=1, mode="overwrite"
+    )
 
 
 def _hourly(lake: Lake, service: str, start: str) -> DataFrame:
@@ -382,7 +393,10 @@ def hourly_zone_revenue(spark: SparkSession, data_dir: str, service: str = "gree
     """Hourly revenue per pickup zone of one service, written as 20 files."""
     lake = _lake(spark, data_dir)
     return catalog.write_report(
-        _hourly(lake, service, start), session.report_location(spark, f"hourly_zone_revenue_{service}"), files=20
+        _hourly(lake, service, start),
+        session.report_location(spark, f"hourly_zone_revenue_{service}"),
+        files=20,
+        mode="overwrite",
     )
 
 
@@ -392,7 +406,7 @@ def hourly_revenue_combined(spark: SparkSession, data_dir: str, start: str = "20
 
     lake = _lake(spark, data_dir)
     combined = revenue.combine_hourly(_hourly(lake, "green", start), _hourly(lake, "yellow", start))
-    return catalog.write_report(combined, session.report_location(spark, "hourly_revenue_combined"))
+    return catalog.write_report(combined, session.report_location(spark, "hourly_revenue_combined"), mode="overwrite")
 
 
 def hourly_revenue_with_zones(spark: SparkSession, data_dir: str, start: str = "2020-01-01 00:00:00") -> DataFrame:
@@ -402,7 +416,7 @@ def hourly_revenue_with_zones(spark: SparkSession, data_dir: str, start: str = "
     lake = _lake(spark, data_dir)
     combined = revenue.combine_hourly(_hourly(lake, "green", start), _hourly(lake, "yellow", start))
     joined = revenue.hourly_with_zones(combined, lake.zones())
-    return catalog.write_report(joined, session.report_location(spark, "hourly_revenue_with_zones"))
+    return catalog.write_report(joined, session.report_location(spark, "hourly_revenue_with_zones"), mode="overwrite")
 
 
 def add_amount_and_count(a: tuple, b: tuple) -> tuple:
@@ -544,6 +558,18 @@ def convert_landing_trip_csv(spark: SparkSession, data_dir: str, service: str =
     return spark.read.parquet(f"{root}/lake/{service}_converted").drop("period")
 
 
+def landing_rejects(spark: SparkSession, data_dir: str, service: str = "yellow") -> DataFrame:
+    """Rejected lines of a service's landing extracts per file and reason:
+    the load report that goes with the quarantine."""
+    from pyspark.sql import functions as F
+
+    from tripflow.plans import ingest
+
+    lake = _lake(spark, data_dir)
+    _, rejects = ingest.convert_trips(ingest.service_files(lake.landing(), service), service)
+    return rejects.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def backfill_trip_periods(
     spark: SparkSession,
     data_dir: str,

@@ -58,7 +58,7 @@ class Check:
 
 
 def _failures(df: DataFrame, check: Check) -> DataFrame:
-    """One row ``(failures)`` for a check, as its contract counts them."""
+    """One row ``(failures)`` for a check, counted as the suite defines it."""
     c = check.column
     if check.test == "unique":
         return check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))

@@ -139,3 +139,7 @@ REGISTERED_TABLE_COUNTS_SQL = """
     SELECT 'yellow_trips' AS table_name, count(*) AS row_count, 20 AS column_count FROM yellow_trips
     UNION ALL SELECT 'green_trips', count(*), 22 FROM green_trips
     UNION ALL SELECT 'fhv_trips', count(*), 10 FROM fhv_trips"""
+
+FHV_MONTHLY_ZONE_TRIPS_SQL = f"""
+    SELECT date_trunc('month', pickup_datetime) AS pickup_month, pickup_borough, pickup_zone, count(*) AS trips
+    FROM ({FACT_FHV_TRIPS_SQL}) GROUP BY 1, 2, 3"""

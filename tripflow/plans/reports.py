@@ -207,6 +207,13 @@ def busiest_month(fact: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
     )
 
 
+def monthly_zone_trips(fact: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
+    """Trips per calendar month of pickup and pickup borough and zone."""
+    return fact.groupBy(
+        F.date_trunc("month", ts).alias("pickup_month"), "pickup_borough", "pickup_zone"
+    ).agg(F.count(F.lit(1)).alias("trips"))
+
+
 def payment_type_summary(fact: DataFrame) -> DataFrame:
     """Trips and money per service and decoded payment type."""
     return fact.groupBy("service_type", "payment_type").agg(

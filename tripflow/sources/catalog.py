@@ -55,11 +55,12 @@ def publish_table(
     return spark.table(name)
 
 
-def write_report(df: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> DataFrame:
+def write_report(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write a report as Parquet with a set number of files and read it back.
 
-    One file uses ``repartition(1)`` rather than ``coalesce(1)``, so the
-    stages before the write keep their parallelism.
+    The default refuses an existing target; pass ``mode='overwrite'`` to
+    replace it. One file uses ``repartition(1)`` rather than
+    ``coalesce(1)``, so the stages before the write keep their parallelism.
     """
     out = df.repartition(files) if files else df
     out.write.mode(mode).parquet(path)

@@ -2,7 +2,7 @@
 
 A data folder holds one Parquet dataset per table, named ``<table>.parquet``
 (a file or a folder of part files). The declared schemas below are the
-contract of each raw table; readers select by name so that Catalyst prunes
+declared shape of each raw table; readers select by name so that Catalyst prunes
 every column a job does not use.
 """
 
