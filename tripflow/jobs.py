@@ -199,8 +199,15 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lake = _lake(spark, data_dir)
     green, yellow, fact = _staged_and_fact(lake)
-    suite_models, checks = quality.trip_suite(green, yellow, lake.zones(), models.monthly_zone_revenue(fact))
-    return catalog.publish_table(quality.run_suite(suite_models, checks), "trip_quality_report")
+    # The staged models feed both the mart and the tests: dedup them once.
+    green.persist()
+    yellow.persist()
+    try:
+        suite_models, checks = quality.trip_suite(green, yellow, lake.zones(), models.monthly_zone_revenue(fact))
+        return catalog.publish_table(quality.run_suite(suite_models, checks), "trip_quality_report")
+    finally:
+        green.unpersist()
+        yellow.unpersist()
 
 
 # --- reports -------------------------------------------------------------------------------

@@ -3,8 +3,8 @@
 Each check returns its violating rows (or keys with counts); a check passes
 when it returns none. ``run_suite`` evaluates a whole suite and reports the
 failure count and status of every check: a failing check is reported, never
-raised, so one failure does not hide the others. Row checks of one model
-are evaluated together in a single scan with ``count_if``.
+raised, so one failure does not hide the others. The row checks of one
+model are evaluated together in a single scan.
 """
 
 from __future__ import annotations
@@ -57,38 +57,61 @@ class Check:
     values: tuple = ()
 
 
-def _failures(df: DataFrame, check: Check) -> DataFrame:
-    """One row ``(failures)`` for a check, counted as the suite defines it."""
-    c = check.column
-    if check.test == "unique":
-        return check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))
-    if check.test == "not_null":
-        return df.agg(F.count_if(F.col(c).isNull()).alias("failures"))
-    if check.test == "accepted_values":
-        bad = check_accepted_values(df, c, check.values)
-        return bad.agg(F.count_distinct(F.col(c)).alias("failures"))
-    if check.test == "relationships":
-        return check_relationships(df, c, check.parent, check.field).agg(F.count(F.lit(1)).alias("failures"))
-    raise ValueError(f"unknown test {check.test}")
+def _row_check_counts(df: DataFrame, checks: Sequence[Check]) -> list[tuple[Check, DataFrame]]:
+    """Failure counts of one model's checks, all row checks in one scan.
+
+    not_null counts NULL rows, accepted_values counts distinct non-NULL
+    values outside the list, relationships counts rows whose non-NULL value
+    has no parent (each parent's distinct keys joined with a size-checked
+    broadcast), and unique counts distinct values occurring more than once,
+    which needs its own aggregation by value.
+    """
+    row_checks = [c for c in checks if c.test != "unique"]
+    out: list[tuple[Check, DataFrame]] = []
+    if row_checks:
+        flagged = df
+        aggs = []
+        for i, ch in enumerate(row_checks):
+            col = F.col(ch.column)
+            if ch.test == "not_null":
+                aggs.append(F.count_if(col.isNull()).alias(f"c{i}"))
+            elif ch.test == "accepted_values":
+                bad = col.isNotNull() & ~col.isin(list(ch.values))
+                aggs.append(F.count_distinct(F.when(bad, col)).alias(f"c{i}"))
+            elif ch.test == "relationships":
+                keys = bounded_broadcast(ch.parent.select(F.col(ch.field).alias(f"__parent{i}")).distinct())
+                flagged = flagged.join(keys, col == F.col(f"__parent{i}"), "left")
+                aggs.append(F.count_if(col.isNotNull() & F.col(f"__parent{i}").isNull()).alias(f"c{i}"))
+            else:
+                raise ValueError(f"unknown test {ch.test}")
+        counts = flagged.agg(*aggs)
+        for i, ch in enumerate(row_checks):
+            out.append((ch, counts.select(F.col(f"c{i}").alias("failures"))))
+    for ch in checks:
+        if ch.test == "unique":
+            out.append((ch, check_unique(df, ch.column).agg(F.count(F.lit(1)).alias("failures"))))
+    return out
 
 
 def run_suite(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Evaluate every check and report ``model, column_name, test, severity,
     failures, status``; status is 'pass' with no failures, else the severity.
 
-    The per-check counts are stacked into one plan, so collecting the report
-    runs every check even when some fail.
+    The counts are stacked into one plan, so collecting the report runs
+    every check even when some fail.
     """
     parts = []
-    for ch in checks:
-        f = _failures(models[ch.model], ch).select(
-            F.lit(ch.model).alias("model"),
-            F.lit(ch.column).alias("column_name"),
-            F.lit(ch.test).alias("test"),
-            F.lit(ch.severity).alias("severity"),
-            F.col("failures").cast("bigint").alias("failures"),
-        )
-        parts.append(f)
+    for model, df in models.items():
+        for ch, failures in _row_check_counts(df, [c for c in checks if c.model == model]):
+            parts.append(
+                failures.select(
+                    F.lit(ch.model).alias("model"),
+                    F.lit(ch.column).alias("column_name"),
+                    F.lit(ch.test).alias("test"),
+                    F.lit(ch.severity).alias("severity"),
+                    F.col("failures").cast("bigint").alias("failures"),
+                )
+            )
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
