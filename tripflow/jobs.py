@@ -8,12 +8,23 @@ what was written, read back.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow import session
-from tripflow.plans import models
-from tripflow.sources import catalog
-from tripflow.sources.tables import Lake
+from tripflow.functions.columns import base_id
+from tripflow.ml import tips
+from tripflow.operators.dedup import limit_for_test_run
+from tripflow.operators.reduce import reduce_by_key
+from tripflow.operators.scoring import score_batches, stand_in_duration
+from tripflow.plans import ingest, layout, models, quality, reports, revenue
+from tripflow.plans.refresh import refresh_trip_models
+from tripflow.plans.reports import since
+from tripflow.sources import catalog, landing
+from tripflow.sources.tables import PICKUP_COLUMN, RIDE_MESSAGES, SERVICE_COLUMNS, Lake, table_path
+from tripflow.streaming import rides
 
 
 def _lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -44,8 +55,6 @@ def stage_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_test_run_sample(spark: SparkSession, data_dir: str, is_test_run: bool = True) -> DataFrame:
     """The yellow staging model in test mode: at most 100 rows."""
-    from tripflow.operators.dedup import limit_for_test_run
-
     lake = _lake(spark, data_dir)
     return limit_for_test_run(models.stage_yellow(lake.yellow()), is_test_run)
 
@@ -85,8 +94,6 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_trip_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging views, zone dimension, fact table, revenue mart and
     quality report; returns the mart."""
-    from tripflow.plans.refresh import refresh_trip_models
-
     return refresh_trip_models(_lake(spark, data_dir))
 
 
@@ -98,8 +105,6 @@ def _staged_and_fact(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each built trip model, repeats included."""
-    from pyspark.sql import functions as F
-
     lake = _lake(spark, data_dir)
     green, yellow, fact = _staged_and_fact(lake)
     fhv = models.stage_fhv(lake.fhv())
@@ -122,10 +127,6 @@ def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_tripid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip keys occurring more than once in the staged models and the fact table."""
-    from pyspark.sql import functions as F
-
-    from tripflow.plans import quality
-
     lake = _lake(spark, data_dir)
     green, yellow, fact = _staged_and_fact(lake)
     parts = [
@@ -137,8 +138,6 @@ def check_unique_tripid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the required columns: staged trip keys and the mart total."""
-    from pyspark.sql import functions as F
-
     lake = _lake(spark, data_dir)
     green, yellow, fact = _staged_and_fact(lake)
     mart = models.monthly_zone_revenue(fact)
@@ -157,10 +156,6 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_zone_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged trips whose pickup or drop-off id has no zone row, per id."""
-    from pyspark.sql import functions as F
-
-    from tripflow.plans import quality
-
     lake = _lake(spark, data_dir)
     zones = lake.zones()
     out = None
@@ -178,10 +173,6 @@ def check_zone_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged trips with a payment type outside 1 to 6, per type."""
-    from pyspark.sql import functions as F
-
-    from tripflow.plans import quality
-
     lake = _lake(spark, data_dir)
     parts = [
         quality.check_accepted_values(df, "payment_type", quality.ACCEPTED_PAYMENT_TYPES)
@@ -195,8 +186,6 @@ def check_accepted_payment_types(spark: SparkSession, data_dir: str) -> DataFram
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared test suite of the trip models, published as ``trip_quality_report``."""
-    from tripflow.plans import quality
-
     lake = _lake(spark, data_dir)
     green, yellow, fact = _staged_and_fact(lake)
     # The staged models feed both the mart and the tests: dedup them once.
@@ -214,59 +203,41 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_on_day(spark: SparkSession, data_dir: str, day: str = "2024-01-15") -> DataFrame:
-    from tripflow.plans import reports
-
     return reports.trips_on_day(_lake(spark, data_dir).yellow(), day)
 
 
 def largest_tip_day(spark: SparkSession, data_dir: str, month: int = 1) -> DataFrame:
-    from tripflow.plans import reports
-
     return reports.largest_tip_day(_lake(spark, data_dir).yellow(), month)
 
 
 def top_destination(spark: SparkSession, data_dir: str, origin_locationid: int = 161, day: str | None = None) -> DataFrame:
-    from tripflow.plans import reports
-
     lake = _lake(spark, data_dir)
     return reports.top_destination(lake.yellow(), lake.zones(), origin_locationid, day)
 
 
 def priciest_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import reports
-
     lake = _lake(spark, data_dir)
     return reports.priciest_route(lake.yellow(), lake.zones())
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import reports
-
     lake = _lake(spark, data_dir)
     return reports.top_routes(lake.fhv(), lake.zones())
 
 
 def longest_trip_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import reports
-
     return reports.longest_trip_per_day(_lake(spark, data_dir).fhv())
 
 
 def top_dispatch_bases(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import reports
-
     return reports.top_dispatch_bases(_lake(spark, data_dir).fhv())
 
 
 def fhv_volume(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    from tripflow.plans import reports
-
     return reports.fhv_volume(_lake(spark, data_dir).fhv(), year)
 
 
 def approx_fhv_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import reports
-
     return reports.approx_fhv_volume(_lake(spark, data_dir).fhv())
 
 
@@ -277,8 +248,6 @@ def trips_for_bases(
     lo: str = "2024-01-01",
     hi: str = "2024-03-31",
 ) -> DataFrame:
-    from tripflow.plans import reports
-
     return reports.trips_for_bases(_lake(spark, data_dir).fhv(), bases, lo, hi)
 
 
@@ -286,10 +255,6 @@ def day_trips_by_base(spark: SparkSession, data_dir: str, day: str = "2024-03-15
     """One drop-off day's for-hire trips in base order, read from a table
     partitioned by drop-off date and clustered by base (only that day's
     partition is read)."""
-    from pyspark.sql import functions as F
-
-    from tripflow.plans import layout
-
     lake = _lake(spark, data_dir)
     raw = lake.fhv()
     table = layout.ensure_partitioned_table(
@@ -300,14 +265,10 @@ def day_trips_by_base(spark: SparkSession, data_dir: str, day: str = "2024-03-15
 
 
 def service_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import reports
-
     return reports.service_share(_staged_and_fact(_lake(spark, data_dir))[2])
 
 
 def busiest_fhv_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import reports
-
     lake = _lake(spark, data_dir)
     fact = models.fact_fhv_trips(models.stage_fhv(lake.fhv()), models.dim_zones(lake.zones()))
     return reports.busiest_month(fact)
@@ -315,22 +276,16 @@ def busiest_fhv_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fhv_monthly_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly for-hire fact trips per pickup borough and zone."""
-    from tripflow.plans import reports
-
     lake = _lake(spark, data_dir)
     fact = models.fact_fhv_trips(models.stage_fhv(lake.fhv()), models.dim_zones(lake.zones()))
     return reports.monthly_zone_trips(fact)
 
 
 def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import reports
-
     return reports.payment_type_summary(_staged_and_fact(_lake(spark, data_dir))[2])
 
 
 def out_of_period_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import reports
-
     lake = _lake(spark, data_dir)
     return reports.out_of_period_trips(
         {
@@ -342,16 +297,11 @@ def out_of_period_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_pickup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import reports
-
     lake = _lake(spark, data_dir)
     return reports.zone_pickup_coverage(lake.yellow(), lake.zones())
 
 
 def base_id_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.functions.columns import base_id
-    from tripflow.plans import reports
-
     return reports.base_id_labels(_lake(spark, data_dir).fhv(), base_id)
 
 
@@ -359,16 +309,12 @@ def base_id_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_common_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import revenue
-
     lake = _lake(spark, data_dir)
     return revenue.union_common_columns(lake.green(), lake.yellow())
 
 
 def trips_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked raw trips per service, counted in SQL over a named view."""
-    from tripflow.plans import revenue
-
     lake = _lake(spark, data_dir)
     trips = revenue.union_common_columns(lake.green(), lake.yellow())
     return catalog.sql(
@@ -380,8 +326,6 @@ def trips_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per pickup location from raw trips, written as one file."""
-    from tripflow.plans import revenue
-
     lake = _lake(spark, data_dir)
     report = revenue.monthly_location_revenue(revenue.union_common_columns(lake.green(), lake.yellow()))
     return catalog.write_report(
@@ -390,9 +334,6 @@ def monthly_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hourly(lake: Lake, service: str, start: str) -> DataFrame:
-    from tripflow.plans import revenue
-    from tripflow.sources.tables import PICKUP_COLUMN
-
     return revenue.hourly_zone_revenue(lake.service(service), PICKUP_COLUMN[service], start)
 
 
@@ -409,8 +350,6 @@ def hourly_zone_revenue(spark: SparkSession, data_dir: str, service: str = "gree
 
 def hourly_revenue_combined(spark: SparkSession, data_dir: str, start: str = "2020-01-01 00:00:00") -> DataFrame:
     """Green and yellow hourly revenue side by side, written as a report."""
-    from tripflow.plans import revenue
-
     lake = _lake(spark, data_dir)
     combined = revenue.combine_hourly(_hourly(lake, "green", start), _hourly(lake, "yellow", start))
     return catalog.write_report(combined, session.report_location(spark, "hourly_revenue_combined"), mode="overwrite")
@@ -418,8 +357,6 @@ def hourly_revenue_combined(spark: SparkSession, data_dir: str, start: str = "20
 
 def hourly_revenue_with_zones(spark: SparkSession, data_dir: str, start: str = "2020-01-01 00:00:00") -> DataFrame:
     """The combined hourly revenue with zone attributes, written as a report."""
-    from tripflow.plans import revenue
-
     lake = _lake(spark, data_dir)
     combined = revenue.combine_hourly(_hourly(lake, "green", start), _hourly(lake, "yellow", start))
     joined = revenue.hourly_with_zones(combined, lake.zones())
@@ -429,8 +366,6 @@ def hourly_revenue_with_zones(spark: SparkSession, data_dir: str, start: str = "
 def add_amount_and_count(a: tuple, b: tuple) -> tuple:
     """Merge (amount, count) pairs elementwise: amounts add with NULL (NaN)
     as nothing, counts add."""
-    import numpy as np
-
     amount = np.where(np.isnan(a[0]), b[0], np.where(np.isnan(b[0]), a[0], a[0] + b[0]))
     return amount, a[1] + b[1]
 
@@ -438,11 +373,6 @@ def add_amount_and_count(a: tuple, b: tuple) -> tuple:
 def keyed_reduce_hourly_revenue(spark: SparkSession, data_dir: str, start: str = "2020-01-01 00:00:00") -> DataFrame:
     """Hourly revenue per pickup zone by merging (amount, 1) pairs per key
     with a caller-supplied associative function."""
-    from pyspark.sql import functions as F
-
-    from tripflow.operators.reduce import reduce_by_key
-    from tripflow.plans.reports import since
-
     green = _lake(spark, data_dir).green()
     pairs = green.where(since("lpep_pickup_datetime", start)).select(
         F.date_trunc("hour", "lpep_pickup_datetime").alias("hour"),
@@ -460,8 +390,6 @@ PARTITIONED_YELLOW = "yellow_trips_partitioned"
 
 def _partitioned_yellow(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
     """The date-partitioned yellow table, reused while its source is unchanged."""
-    from tripflow.plans import layout
-
     lake = _lake(spark, data_dir)
     return layout.ensure_partitioned_table(
         lake.yellow(), PARTITIONED_YELLOW, "tpep_pickup_datetime", "pickup_date", ["VendorID"], rebuild=rebuild
@@ -475,15 +403,11 @@ def build_partitioned_yellow_table(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def yellow_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.plans import layout
-
     return layout.partition_stats(_partitioned_yellow(spark, data_dir), PARTITIONED_YELLOW, "pickup_date")
 
 
 def active_vendors(spark: SparkSession, data_dir: str, lo: str = "2024-06-01", hi: str = "2024-06-30") -> DataFrame:
     """Vendors seen in a pickup-date range, reading only those partitions."""
-    from tripflow.plans import layout
-
     table = _partitioned_yellow(spark, data_dir)
     return layout.scan_dates(table, "pickup_date", lo, hi).select("VendorID").distinct()
 
@@ -492,10 +416,6 @@ def vendor_trip_count(
     spark: SparkSession, data_dir: str, vendor: int = 1, lo: str = "2024-06-01", hi: str = "2024-12-31"
 ) -> DataFrame:
     """One vendor's trips in a pickup-date range on the partitioned, vendor-sorted table."""
-    from pyspark.sql import functions as F
-
-    from tripflow.plans import layout
-
     table = _partitioned_yellow(spark, data_dir)
     return (
         layout.scan_dates(table, "pickup_date", lo, hi)
@@ -508,15 +428,11 @@ def scan_trip_periods(
     spark: SparkSession, data_dir: str, periods: tuple[str, ...] = ("2024-01", "2024-02", "2024-03")
 ) -> DataFrame:
     """Yellow rows loaded from the files of the listed monthly periods."""
-    from tripflow.plans import layout
-
     return layout.scan_periods(_lake(spark, data_dir).yellow(), "yellow", periods)
 
 
 def register_external_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the raw trip tables over their files and count them by name."""
-    from pyspark.sql import functions as F
-
     lake = _lake(spark, data_dir)
     parts = []
     for name in ("yellow_trips", "green_trips", "fhv_trips"):
@@ -535,10 +451,6 @@ def register_external_trip_tables(spark: SparkSession, data_dir: str) -> DataFra
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each landing file to its dataset by name and file the routed
     ones under ``<workspace>/routed/dataset=<name>``; sources stay in place."""
-    from pyspark.sql import functions as F
-
-    from tripflow.sources import landing
-
     lake = _lake(spark, data_dir)
     routed = landing.route_files(lake.landing())
     (
@@ -554,8 +466,6 @@ def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_landing_trip_csv(spark: SparkSession, data_dir: str, service: str = "yellow") -> DataFrame:
     """Typed rows of one service's landing extracts, written to the lake under
     their source period; rejected lines go to a quarantine with file and line."""
-    from tripflow.plans import ingest
-
     lake = _lake(spark, data_dir)
     files = ingest.service_files(lake.landing(), service)
     rows, rejects = ingest.convert_trips(files, service)
@@ -568,10 +478,6 @@ def convert_landing_trip_csv(spark: SparkSession, data_dir: str, service: str =
 def landing_rejects(spark: SparkSession, data_dir: str, service: str = "yellow") -> DataFrame:
     """Rejected lines of a service's landing extracts per file and reason:
     the load report that goes with the quarantine."""
-    from pyspark.sql import functions as F
-
-    from tripflow.plans import ingest
-
     lake = _lake(spark, data_dir)
     _, rejects = ingest.convert_trips(ingest.service_files(lake.landing(), service), service)
     return rejects.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
@@ -589,19 +495,13 @@ def backfill_trip_periods(
     """Load a service's monthly extracts for a range of periods into the
     period-partitioned lake table ``<service>_tripdata``; a rerun replaces
     only its periods."""
-    from pyspark.sql import functions as F
-
-    from tripflow.plans import ingest
-
     lake = _lake(spark, data_dir)
     root = session.workspace(spark)
     target = f"{root}/lake/{service}_tripdata"
     loaded, _ = ingest.backfill(
         lake.landing(), service, first, last, target, f"{root}/quarantine/{service}_tripdata", skip_missing, files_per_period
     )
-    from pyspark.sql import types as T
 
-    from tripflow.sources.tables import SERVICE_COLUMNS
 
     schema = T.StructType(
         [T.StructField(n, t) for n, t in SERVICE_COLUMNS[service]]
@@ -614,8 +514,6 @@ def backfill_trip_periods(
 
 def refresh_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the ``taxi_zone_lookup`` table with the landing zone CSV."""
-    from tripflow.plans import ingest
-
     rows, _ = ingest.parse_zones(_lake(spark, data_dir).landing())
     return catalog.publish_table(rows, "taxi_zone_lookup")
 
@@ -623,24 +521,17 @@ def refresh_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_accident_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed rows of the yearly accident archives, published as the table
     ``road_accidents`` partitioned by OBJECTID range bucket."""
-    from tripflow.plans import ingest, layout
-
     rows, _ = ingest.conform_accidents(_lake(spark, data_dir).landing())
     return layout.range_partitioned_table(rows, "road_accidents", "OBJECTID", "objectid_bucket", 0, 100, 10)
 
 
 def accident_range_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed accident rows per OBJECTID range bucket."""
-    from tripflow.plans import ingest
-
     return ingest.accident_buckets(ingest_accident_archives(spark, data_dir))
 
 
 def infer_landing_csv_schema(spark: SparkSession, data_dir: str, service: str = "yellow") -> DataFrame:
     """Column types inferred from the values of a service's landing CSV extracts."""
-    from tripflow.plans import ingest
-    from tripflow.sources import landing
-
     files = landing.select_files(_lake(spark, data_dir).landing(), f"{service}_tripdata_*.csv")
     return ingest.infer_types(files)
 
@@ -649,8 +540,6 @@ def infer_landing_csv_schema(spark: SparkSession, data_dir: str, service: str =
 
 
 def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.ml import tips
-
     return tips.feature_table(_lake(spark, data_dir).yellow())
 
 
@@ -661,14 +550,10 @@ def tip_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_data_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled feature rows with a reproducible train/eval assignment."""
-    from tripflow.ml import tips
-
     return tips.split(_feature_table(spark, data_dir))
 
 
 def _fitted(spark: SparkSession, data_dir: str):
-    from tripflow.ml import tips
-
     features = _feature_table(spark, data_dir).persist()
     return tips.train(features), features
 
@@ -676,8 +561,6 @@ def _fitted(spark: SparkSession, data_dir: str):
 def train_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tip regression on every labelled row, save it with its
     preprocessing under ``<workspace>/models/tip_model``, and report the fit."""
-    from tripflow.ml import tips
-
     model, features = _fitted(spark, data_dir)
     model.write().overwrite().save(f"{session.workspace(spark)}/models/tip_model")
     return tips.fit_summary(model, features)
@@ -685,31 +568,23 @@ def train_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_feature_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of each model feature over the labelled rows."""
-    from tripflow.ml import tips
-
     return tips.feature_info(tips.labelled(_feature_table(spark, data_dir)))
 
 
 def evaluate_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression error measures of the tip model on the labelled rows."""
-    from tripflow.ml import tips
-
     model, features = _fitted(spark, data_dir)
     return tips.evaluate(model, features)
 
 
 def predict_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row with the tip model's prediction."""
-    from tripflow.ml import tips
-
     model, features = _fitted(spark, data_dir)
     return tips.predict(model, features)
 
 
 def explain_tip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row's prediction with its three largest feature attributions."""
-    from tripflow.ml import tips
-
     model, features = _fitted(spark, data_dir)
     return tips.explain(model, features, tips.labelled(features))
 
@@ -717,8 +592,6 @@ def explain_tip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_tip_model(spark: SparkSession, data_dir: str, trials: int = 5, parallelism: int = 2) -> DataFrame:
     """Random search over the L1 and L2 penalties; saves the best model under
     ``<workspace>/models/tip_model_tuned`` and returns every trial."""
-    from tripflow.ml import tips
-
     rows = tips.split(_feature_table(spark, data_dir))
     best, results = tips.tune(rows, trials, parallelism)
     best.write().overwrite().save(f"{session.workspace(spark)}/models/tip_model_tuned")
@@ -731,8 +604,6 @@ def tune_tip_model(spark: SparkSession, data_dir: str, trials: int = 5, parallel
 def batch_predict_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green trips scored in bounded Arrow batches by a caller-supplied model
     (here the stand-in: duration is five times the distance)."""
-    from tripflow.operators.scoring import score_batches, stand_in_duration
-
     green = _lake(spark, data_dir).green()
     needed = green.select("VendorID", "lpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance")
     return score_batches(needed, stand_in_duration, "predicted_duration")
@@ -742,9 +613,6 @@ def batch_predict_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ride_stream(spark: SparkSession, data_dir: str, lateness: str | None = None):
-    from tripflow.sources.tables import RIDE_MESSAGES, table_path
-    from tripflow.streaming import rides
-
     session.prepare(spark)
     source = table_path(data_dir, RIDE_MESSAGES)
     messages = rides.distinct_messages(rides.read_file_topic(spark, source), lateness=lateness or rides.DEFAULT_LATENESS)
@@ -754,8 +622,6 @@ def _ride_stream(spark: SparkSession, data_dir: str, lateness: str | None = None
 def read_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the rides topic from its earliest offset into typed columns
     beside the envelope; returns what the checkpointed sink has committed."""
-    from tripflow.streaming import rides
-
     source, messages = _ride_stream(spark, data_dir)
     loc = session.stream_location(spark, "read_ride_stream", source)
     out = rides.decoded(messages)
@@ -766,10 +632,6 @@ def read_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each ride message: valid ones go on to a clean topic, the rest
     to a quarantine with their reason and offsets; returns every status."""
-    from pyspark.sql import functions as F
-
-    from tripflow.streaming import rides
-
     source, messages = _ride_stream(spark, data_dir)
     loc = session.stream_location(spark, "validate_ride_messages", source)
     checked = rides.with_status(messages)
@@ -785,8 +647,6 @@ def validate_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_rides_by_price(spark: SparkSession, data_dir: str, threshold: float = 40.0) -> DataFrame:
     """Forward each valid ride message unchanged to the high- or low-amount
     topic; the sink keeps one folder per output topic."""
-    from tripflow.streaming import rides
-
     source, messages = _ride_stream(spark, data_dir)
     loc = session.stream_location(spark, "branch_rides_by_price", source)
     out = rides.branch(rides.valid_rides(messages), threshold)
@@ -795,10 +655,6 @@ def branch_rides_by_price(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def _updates_job(spark: SparkSession, name: str, source: str, counts: DataFrame, keys: list[str]) -> DataFrame:
-    from pyspark.sql import types as T
-
-    from tripflow.streaming import rides
-
     loc = session.stream_location(spark, name, source)
     rides.run_for_each_batch(counts, rides.replace_batch_folder(f"{loc}/updates"), f"{loc}/checkpoint", mode="update")
     schema = T.StructType(counts.schema.fields + [T.StructField("batch_id", T.LongType())])
@@ -808,8 +664,6 @@ def _updates_job(spark: SparkSession, name: str, source: str, counts: DataFrame,
 def running_vendor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of valid ride messages per payload vendor, without
     expiry; each micro-batch emits the updated counts."""
-    from tripflow.streaming import rides
-
     source, messages = _ride_stream(spark, data_dir)
     counts = rides.running_count(rides.valid_rides(messages))
     return _updates_job(spark, "running_vendor_count", source, counts, ["vendorId"])
@@ -818,8 +672,6 @@ def running_vendor_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def tumbling_vendor_count(spark: SparkSession, data_dir: str, lateness: str = "1 day") -> DataFrame:
     """Valid ride messages per vendor in one-minute tumbling windows of the
     message timestamp; window state is kept for ``lateness``."""
-    from tripflow.streaming import rides
-
     source, messages = _ride_stream(spark, data_dir, lateness)
     counts = rides.tumbling_count(rides.valid_rides(messages))
     return _updates_job(spark, "tumbling_vendor_count", source, counts, ["vendorId", "window_start"])
@@ -828,8 +680,6 @@ def tumbling_vendor_count(spark: SparkSession, data_dir: str, lateness: str = "1
 def tumbling_count_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute vendor count with window state forgotten after one
     hour; messages later than that are dropped."""
-    from tripflow.streaming import rides
-
     source, messages = _ride_stream(spark, data_dir, "1 hour")
     counts = rides.tumbling_count(rides.valid_rides(messages))
     return _updates_job(spark, "tumbling_count_with_expiry", source, counts, ["vendorId", "window_start"])
@@ -838,8 +688,6 @@ def tumbling_count_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand each micro-batch of decoded valid ride messages to an output
     action that appends it to the archive table exactly once."""
-    from tripflow.streaming import rides
-
     source, messages = _ride_stream(spark, data_dir)
     loc = session.stream_location(spark, "archive_ride_messages", source)
     valid = rides.valid_rides(messages).select("partition", "offset", "timestamp", *rides.RIDE_FIELDS)
@@ -850,8 +698,6 @@ def archive_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_rides_json(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
     """Publish yellow trips as keyed JSON ride messages to a file topic
     (replacing an earlier publication) and return the published messages."""
-    from tripflow.streaming import rides
-
     lake = _lake(spark, data_dir)
     path = f"{session.workspace(spark)}/topics/rides_json"
     messages = rides.ride_messages(lake.yellow())
@@ -861,8 +707,6 @@ def publish_rides_json(spark: SparkSession, data_dir: str, partitions: int = 4)
 
 
 def _publish_avro(spark: SparkSession, data_dir: str, partitions: int = 4) -> str:
-    from tripflow.streaming import rides
-
     lake = _lake(spark, data_dir)
     path = f"{session.workspace(spark)}/topics/rides_avro"
     out = rides.assign_partitions(rides.avro_rides(lake.yellow()), partitions)
@@ -879,8 +723,6 @@ def _publish_avro(spark: SparkSession, data_dir: str, partitions: int = 4) -> st
 def publish_rides_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish yellow trips as Avro ride messages with declared key and value
     schemas, and return the published messages decoded back."""
-    from tripflow.streaming import rides
-
     path = _publish_avro(spark, data_dir)
     published = spark.read.format(rides.AVRO_FORMAT).schema(rides.AVRO_TOPIC_SCHEMA).load(path)
     return rides.flatten_avro(published).select("key_vendorId", *rides.RIDE_FIELDS)
@@ -889,8 +731,6 @@ def publish_rides_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_rides_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the Avro rides topic, then read it as a checkpointed stream
     into typed columns with topic, partition and offset."""
-    from tripflow.streaming import rides
-
     path = _publish_avro(spark, data_dir)
     # The checkpoint belongs to this publication's files: a rerun over the
     # same files resumes, a new publication is read from its start.
