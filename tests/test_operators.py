@@ -112,3 +112,32 @@ def test_layout_is_reused_until_its_source_changes(spark, small, scratch):
     Lake(spark, small).yellow().limit(5).write.mode("append").parquet(src_dir)
     changed = layout.ensure_partitioned_table(spark.read.parquet(src_dir), name, "tpep_pickup_datetime", "pickup_date")
     assert changed.count() == 55
+
+
+def test_outer_join_of_aggregates_adds_no_shuffle(spark, small):
+    from tests.plans import plan_text
+    from tripflow.plans import revenue
+    from tripflow.sources.tables import PICKUP_COLUMN
+
+    lake = Lake(spark, small)
+    g = revenue.hourly_zone_revenue(lake.green(), PICKUP_COLUMN["green"])
+    y = revenue.hourly_zone_revenue(lake.yellow(), PICKUP_COLUMN["yellow"])
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(revenue.combine_hourly(g, y), "simple")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert "FullOuter" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_sum(total_amount" in plan
+
+
+def test_streaming_count_aggregates_before_the_shuffle(spark, small):
+    from tests.plans import plan_text
+    from tripflow.sources.tables import RIDE_MESSAGES, table_path
+    from tripflow.streaming import rides
+
+    stream = rides.distinct_messages(rides.read_file_topic(spark, table_path(small, RIDE_MESSAGES)))
+    plan = plan_text(rides.running_count(rides.valid_rides(stream)), "simple")
+    assert "partial_count" in plan
