@@ -261,7 +261,11 @@ def day_trips_by_base(spark: SparkSession, data_dir: str, day: str = "2024-03-15
         raw, "fhv_trips_by_dropoff_date", "dropoff_datetime", "dropoff_date", ["dispatching_base_num"]
     )
     day_rows = layout.scan_day(table, "dropoff_date", day).select(*raw.columns)
-    return day_rows.orderBy(F.col("dispatching_base_num").asc_nulls_first())
+    # The order among equal bases is free; the tie-breakers let the range
+    # partitioner split a base that dispatches a large share of the trips.
+    return day_rows.orderBy(
+        F.col("dispatching_base_num").asc_nulls_first(), "pickup_datetime", "source_file", "source_line"
+    )
 
 
 def service_share(spark: SparkSession, data_dir: str) -> DataFrame:
