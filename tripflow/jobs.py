@@ -505,8 +505,6 @@ def backfill_trip_periods(
     loaded, _ = ingest.backfill(
         lake.landing(), service, first, last, target, f"{root}/quarantine/{service}_tripdata", skip_missing, files_per_period
     )
-
-
     schema = T.StructType(
         [T.StructField(n, t) for n, t in SERVICE_COLUMNS[service]]
         + [T.StructField("source_file", T.StringType()), T.StructField("source_line", T.LongType()),
@@ -516,6 +514,22 @@ def backfill_trip_periods(
     return table.where(F.col("period").isin(loaded))
 
 
+def scan_lake_periods(
+    spark: SparkSession,
+    data_dir: str,
+    service: str = "yellow",
+    periods: tuple[str, ...] = ("2025-01", "2025-02", "2025-03"),
+) -> DataFrame:
+    """Load the service's extracts for the listed months into the
+    period-partitioned lake, then read the lake back by period folder: only
+    the listed periods' folders are listed and read, as a year/month glob
+    would."""
+    first, last = min(periods), max(periods)
+    backfill_trip_periods(spark, data_dir, service, first, last, skip_missing=True)
+    target = f"{session.workspace(spark)}/lake/{service}_tripdata"
+    return layout.read_periods(spark, target, list(periods))
+
+
 def refresh_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the ``taxi_zone_lookup`` table with the landing zone CSV."""
     rows, _ = ingest.parse_zones(_lake(spark, data_dir).landing())
