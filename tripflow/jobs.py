@@ -472,10 +472,14 @@ def convert_landing_trip_csv(spark: SparkSession, data_dir: str, service: str =
     their source period; rejected lines go to a quarantine with file and line."""
     lake = _lake(spark, data_dir)
     files = ingest.service_files(lake.landing(), service)
-    rows, rejects = ingest.convert_trips(files, service)
     root = session.workspace(spark)
-    rows.write.mode("overwrite").partitionBy("period").parquet(f"{root}/lake/{service}_converted")
-    rejects.write.mode("overwrite").partitionBy("period").parquet(f"{root}/quarantine/{service}_converted")
+    # Accepted rows and rejects come from one parse, kept for both writes.
+    parsed = ingest.parse_trips(files, service).persist()
+    try:
+        parsed.rows.write.mode("overwrite").partitionBy("period").parquet(f"{root}/lake/{service}_converted")
+        parsed.rejects.write.mode("overwrite").partitionBy("period").parquet(f"{root}/quarantine/{service}_converted")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{root}/lake/{service}_converted").drop("period")
 
 
