@@ -576,7 +576,7 @@ def tip_data_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, data_dir: str):
-    features = _feature_table(spark, data_dir).persist()
+    features = _feature_table(spark, data_dir)
     return tips.train(features), features
 
 

@@ -17,13 +17,14 @@ from tripflow.functions.columns import duration_seconds, file_period, payment_ty
 from tripflow.operators.joins import bounded_broadcast
 
 
-def _day(value: str | dt.date) -> dt.date:
+def as_date(value: str | dt.date) -> dt.date:
+    """A date from ISO text, or the date itself."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
 def on_day(ts: str, day: str | dt.date):
     """Predicate: the timestamp falls on the calendar day (pushable range)."""
-    d = _day(day)
+    d = as_date(day)
     return (F.col(ts) >= F.lit(dt.datetime.combine(d, dt.time()))) & (
         F.col(ts) < F.lit(dt.datetime.combine(d + dt.timedelta(days=1), dt.time()))
     )
@@ -31,7 +32,7 @@ def on_day(ts: str, day: str | dt.date):
 
 def dates_between(ts: str, lo: str | dt.date, hi: str | dt.date):
     """Predicate: the timestamp's date lies in [lo, hi], both ends included."""
-    a, b = _day(lo), _day(hi)
+    a, b = as_date(lo), as_date(hi)
     return (F.col(ts) >= F.lit(dt.datetime.combine(a, dt.time()))) & (
         F.col(ts) < F.lit(dt.datetime.combine(b + dt.timedelta(days=1), dt.time()))
     )
