@@ -141,3 +141,26 @@ def test_streaming_count_aggregates_before_the_shuffle(spark, small):
     stream = rides.distinct_messages(rides.read_file_topic(spark, table_path(small, RIDE_MESSAGES)))
     plan = plan_text(rides.running_count(rides.valid_rides(stream)), "simple")
     assert "partial_count" in plan
+
+
+def test_scan_savings_counts_files_in_the_date_range(spark, small, scratch):
+    import os
+    import uuid
+
+    from tripflow.plans import layout
+
+    root = os.path.join(scratch, f"layout-{uuid.uuid4().hex[:8]}")
+    yellow = Lake(spark, small).yellow()
+    layout.partitioned_table(yellow, f"savings_{uuid.uuid4().hex[:6]}", "tpep_pickup_datetime", "pickup_date", location=root)
+    got = {r.layout: (r.files, r.bytes) for r in layout.scan_savings(
+        spark, f"{small}/yellow_trips.parquet", root, "pickup_date", "2024-06-01", "2024-06-30").collect()}
+    files, size = 0, 0
+    for d, _, names in os.walk(root):
+        day = os.path.basename(d).removeprefix("pickup_date=")
+        if "2024-06-01" <= day <= "2024-06-30":
+            for n in names:
+                if n.endswith(".parquet"):
+                    files += 1
+                    size += os.path.getsize(os.path.join(d, n))
+    assert got["partitioned"] == (files, size)
+    assert got["plain"][1] == os.path.getsize(f"{small}/yellow_trips.parquet")

@@ -428,6 +428,18 @@ def vendor_trip_count(
     )
 
 
+def partition_scan_savings(
+    spark: SparkSession, data_dir: str, lo: str = "2024-06-01", hi: str = "2024-06-30"
+) -> DataFrame:
+    """Files and bytes a pickup-date range scan opens in the raw yellow table
+    against the date-partitioned layout."""
+    lake = _lake(spark, data_dir)
+    _partitioned_yellow(spark, data_dir)
+    return layout.scan_savings(
+        spark, lake.path("yellow_trips"), session.table_location(spark, PARTITIONED_YELLOW), "pickup_date", lo, hi
+    )
+
+
 def scan_trip_periods(
     spark: SparkSession, data_dir: str, periods: tuple[str, ...] = ("2024-01", "2024-02", "2024-03")
 ) -> DataFrame:
