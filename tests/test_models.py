@@ -97,3 +97,20 @@ def test_fact_join_is_broadcast(spark, small):
     # The dedup keeps one row per key before the shuffle where it can.
     assert "WindowGroupLimit" in plan
     assert F is not None
+
+
+def test_service_share_with_and_without_a_year(spark, small):
+    from tripflow.plans import reports
+    from tripflow.sources.tables import Lake
+
+    lake = Lake(spark, small)
+    fact = models.fact_trips(models.stage_green(lake.green()), models.stage_yellow(lake.yellow()),
+                             models.dim_zones(lake.zones())).persist()
+    shares = {r.service_type: r for r in reports.service_share(fact).collect()}
+    total = sum(r.trips for r in shares.values())
+    assert total == fact.count()
+    for r in shares.values():
+        assert r.share_pct == round(100.0 * r.trips / total + 1e-12, 1)
+    in_2024 = fact.where(F.year("pickup_datetime") == 2024).count()
+    assert sum(r.trips for r in reports.service_share(fact, year=2024).collect()) == in_2024
+    fact.unpersist()

@@ -188,8 +188,11 @@ def trips_for_bases(
     )
 
 
-def service_share(fact: DataFrame) -> DataFrame:
-    """Each service's trips and share of all trips in percent, one decimal."""
+def service_share(fact: DataFrame, year: int | None = None, ts: str = "pickup_datetime") -> DataFrame:
+    """Each service's trips and share of all trips in percent, one decimal;
+    optionally only trips picked up in one year."""
+    if year is not None:
+        fact = fact.where(dates_between(ts, dt.date(year, 1, 1), dt.date(year, 12, 31)))
     per = fact.groupBy("service_type").agg(F.count(F.lit(1)).alias("trips"))
     # The total is an uncorrelated scalar subquery over the per-service counts.
     total = per.select(F.sum("trips")).scalar()
