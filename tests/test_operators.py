@@ -164,3 +164,29 @@ def test_scan_savings_counts_files_in_the_date_range(spark, small, scratch):
                     size += os.path.getsize(os.path.join(d, n))
     assert got["partitioned"] == (files, size)
     assert got["plain"][1] == os.path.getsize(f"{small}/yellow_trips.parquet")
+
+
+def test_clustered_layout_skips_row_groups_without_false_negatives(spark, small, scratch):
+    import os
+    import uuid
+
+    import pyarrow.parquet as pq
+
+    from tripflow.plans import layout
+
+    root = os.path.join(scratch, f"clustered-{uuid.uuid4().hex[:8]}")
+    yellow = layout.with_date(Lake(spark, small).yellow(), "tpep_pickup_datetime", "pickup_date")
+    # Small row groups, so a sorted file holds several with disjoint vendor ranges.
+    (
+        yellow.repartition(1).sortWithinPartitions("pickup_date", "VendorID")
+        .write.option("parquet.block.size", 1024).partitionBy("pickup_date").parquet(root)
+    )
+    got = {r.layout: r for r in layout.clustered_scan_savings(
+        spark, root, "pickup_date", "2023-01-01", "2024-12-31", "VendorID", 1).collect()}
+    assert got["partitioned_clustered"].row_groups < got["partitioned"].row_groups
+    assert got["partitioned_clustered"].bytes < got["partitioned"].bytes
+    groups = layout.row_groups(layout.file_footprint(spark, root), "VendorID", 1).collect()
+    for g in groups:
+        values = pq.ParquetFile(g.path.replace("file:", "", 1)).read_row_group(g.row_group, columns=["VendorID"])
+        if 1 in values.column(0).to_pylist():
+            assert g.may_match

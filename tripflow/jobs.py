@@ -440,6 +440,18 @@ def partition_scan_savings(
     )
 
 
+def clustered_scan_savings(
+    spark: SparkSession, data_dir: str, vendor: int = 1, lo: str = "2024-06-01", hi: str = "2024-12-31"
+) -> DataFrame:
+    """Row groups and bytes one vendor's pickup-date range scan reads in the
+    date-partitioned yellow layout, with and without skipping by the vendor
+    statistics that its vendor-sorted files carry."""
+    _partitioned_yellow(spark, data_dir)
+    return layout.clustered_scan_savings(
+        spark, session.table_location(spark, PARTITIONED_YELLOW), "pickup_date", lo, hi, "VendorID", vendor
+    )
+
+
 def scan_trip_periods(
     spark: SparkSession, data_dir: str, periods: tuple[str, ...] = ("2024-01", "2024-02", "2024-03")
 ) -> DataFrame:
