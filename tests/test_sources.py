@@ -67,3 +67,51 @@ def test_sql_macro(spark):
     register_sql_macros(spark)
     got = [r.d for r in spark.sql("SELECT payment_type_description(c) AS d FROM VALUES (1), (6), (9), (NULL) AS t(c)").collect()]
     assert got == ["Credit card", "Voided trip", None, None]
+
+
+def test_orphans_skip_null_keys(spark):
+    from tripflow.operators.joins import orphans
+
+    child = spark.createDataFrame([(1,), (2,), (None,), (5,), (5,)], "id int")
+    parent = spark.createDataFrame([(1,), (2,), (2,)], "locationid int")
+    assert sorted(r.id for r in orphans(child, parent, "id", "locationid").collect()) == [5, 5]
+
+
+def test_external_view_and_glob_reads(spark, scratch):
+    from tripflow.sources import catalog, tables
+
+    a = folder(scratch, {"a.csv": "id,amount\n1,2.5\n"})
+    b = folder(scratch, {"b.csv": "id,amount\n2,3.5\n"})
+    view = catalog.external_view(spark, "two_folders", [a, b], "csv", header="true")
+    assert sorted(r.id for r in view.collect()) == ["1", "2"]
+    assert spark.table("two_folders").count() == 2
+    p1, p2 = os.path.join(scratch, f"p-{uuid.uuid4().hex[:6]}"), os.path.join(scratch, f"p-{uuid.uuid4().hex[:6]}")
+    spark.range(3).write.parquet(p1)
+    spark.range(4).write.parquet(p2)
+    assert tables.read_glob(spark, p1, p2).count() == 7
+
+
+def test_period_lists():
+    from tripflow.plans.ingest import month_periods, year_periods
+
+    assert month_periods("2024-11", "2025-02") == ["2024-11", "2024-12", "2025-01", "2025-02"]
+    assert year_periods("2018", "2021") == ["2018", "2019", "2020", "2021"]
+
+
+def test_file_topic_round_trip(spark, scratch, small):
+    from tripflow.sources.tables import Lake
+    from tripflow.streaming import rides
+
+    topic = os.path.join(scratch, f"topic-{uuid.uuid4().hex[:8]}")
+    state = os.path.join(scratch, f"state-{uuid.uuid4().hex[:8]}")
+    messages = rides.ride_messages(Lake(spark, small).yellow())
+    rides.publish_file_topic(messages, topic, partitions=3)
+    # Each topic partition is a folder; the stream reads them all from the start.
+    stream = spark.readStream.schema(
+        "key binary, value binary, offset bigint, timestamp timestamp, topic string, partition int"
+    ).parquet(topic)
+    rides.run_to_files(stream.select("key", "value", "partition"), f"{state}/out", f"{state}/checkpoint")
+    back = spark.read.parquet(f"{state}/out")
+    assert back.count() == messages.count()
+    assert back.select("key", "value").exceptAll(messages.select("key", "value")).count() == 0
+    assert back.groupBy("key").agg(F.count_distinct("partition").alias("n")).where("n > 1").count() == 0
