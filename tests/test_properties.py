@@ -54,10 +54,10 @@ def test_first_per_key_keeps_the_smallest_source_position(spark, rows):
     from tripflow.operators.dedup import first_per_key
 
     df = spark.createDataFrame(rows, "vendor int, pickup int, source_file string, source_line int")
-    got = sorted(tuple(r) for r in first_per_key(df, ["vendor", "pickup"], ["source_file", "source_line"]).collect())
+    got = [tuple(r) for r in first_per_key(df, ["vendor", "pickup"], ["source_file", "source_line"]).collect()]
     best = {}
     for v, p, f, n in rows:
         if (v, p) not in best or (f, n) < best[(v, p)]:
             best[(v, p)] = (f, n)
-    expected = sorted((v, p, f, n) for (v, p), (f, n) in best.items())
+    expected = [(v, p, f, n) for (v, p), (f, n) in best.items()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
