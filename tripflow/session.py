@@ -14,22 +14,49 @@ Both are shared storage on a cluster, never a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import os
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "spark.tripflow.workspace"
 
+_SHIPPED: set[str] = set()
+
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the UTC session zone and make sure a checkpoint folder is set."""
+    """Pin the UTC session zone, make sure a checkpoint folder is set and
+    ship this package to the session's Python workers."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
         sc.setCheckpointDir(configured or f"{workspace(spark)}/_checkpoints")
+    ship_library(spark)
     return spark
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make ``tripflow`` importable by the Python workers, as ``--py-files``
+    would: the package is zipped once per application on the driver and
+    added with ``addPyFile``. Jobs with pandas stages need it wherever the
+    package is not installed on the executors."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tripflow-lib-"), "tripflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def workspace(spark: SparkSession) -> str:
     """Root folder for published tables, reports and stream checkpoints."""
     root = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
