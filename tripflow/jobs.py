@@ -104,22 +104,38 @@ def _staged_and_fact(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of each built trip model, repeats included."""
+    """Row count of each built trip model, repeats included.
+
+    The staged models feed both their own counts and the fact tables, so
+    they are deduplicated once and kept while the five counts run in one
+    job; the small result is returned after the cache is released.
+    """
     lake = _lake(spark, data_dir)
-    green, yellow, fact = _staged_and_fact(lake)
-    fhv = models.stage_fhv(lake.fhv())
-    built = {
-        "stage_green_trips": green,
-        "stage_yellow_trips": yellow,
-        "stage_fhv_trips": fhv,
-        "build_fact_trips": fact,
-        "build_fact_fhv_trips": models.fact_fhv_trips(fhv, models.dim_zones(lake.zones())),
-    }
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("model"), "row_count") for n, df in built.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    green = models.stage_green(lake.green()).persist()
+    yellow = models.stage_yellow(lake.yellow()).persist()
+    fhv = models.stage_fhv(lake.fhv()).persist()
+    try:
+        zones = models.dim_zones(lake.zones())
+        built = {
+            "stage_green_trips": green,
+            "stage_yellow_trips": yellow,
+            "stage_fhv_trips": fhv,
+            "build_fact_trips": models.fact_trips(green, yellow, zones),
+            "build_fact_fhv_trips": models.fact_fhv_trips(fhv, zones),
+        }
+        parts = [
+            df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("model"), "row_count")
+            for n, df in built.items()
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        rows = out.collect()
+    finally:
+        green.unpersist()
+        yellow.unpersist()
+        fhv.unpersist()
+    return spark.createDataFrame(rows, "model string, row_count bigint")
 
 
 # --- quality -------------------------------------------------------------------------------
