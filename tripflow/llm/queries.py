@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripflow import session
 from tripflow.llm import near_duplicates as near
 from tripflow.llm import quality_rules as rules
+from tripflow.llm import repeats
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +29,9 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & rules.keep_column(learned)).alias("kept"),
     )
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with what is left after passages of 200 bytes or more that repeat are removed."""
+    left = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
