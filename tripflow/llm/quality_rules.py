@@ -84,37 +84,45 @@ def _measure(block: B.Block) -> list[np.ndarray]:
     ]
 
 
-def text_stats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id and the counts named in ``STATS``.
+def with_stats(docs: DataFrame, text_col: str = "text", name: str = "stats") -> DataFrame:
+    """``docs`` and a struct column of the counts named in ``STATS``.
 
     Words are runs of anything but ASCII white space. ``n_dup_lines`` counts
     lines with a word that equal an earlier line of the text;
     ``n_repeat_words`` the words inside three-word windows that occur twice or
     more in it.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = T.StructType([T.StructField(id_col, source.schema["id"].dataType), *(T.StructField(s, T.LongType()) for s in STATS)])
+    stats = T.StructType([T.StructField(s, T.LongType()) for s in STATS])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in B.blocks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([block.rows.column(0), *map(pa.array, _measure(block))], names=[id_col, *STATS])
+        for block in B.blocks(batches, text_col):
+            counts = pa.StructArray.from_arrays([pa.array(c) for c in _measure(block)], names=list(STATS))
+            yield pa.RecordBatch.from_arrays([*block.rows.columns, counts], names=[*block.rows.schema.names, name])
+
+    return docs.mapInArrow(measure, T.StructType([*docs.schema.fields, T.StructField(name, stats)]))
+
+
+def text_stats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id and the counts named in ``STATS``."""
+    return with_stats(docs.select(id_col, text_col), text_col, "__stats").select(id_col, "__stats.*")
 
-    return source.mapInArrow(measure, schema)
 
+def features(prefix: str = "") -> dict[str, Column]:
+    """The measures that rules set thresholds on, from the ``STATS`` columns.
 
-def features() -> dict[str, Column]:
-    """The measures that rules set thresholds on, from the ``STATS`` columns."""
-    words, chars = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.col("word_chars"), F.lit(1))
+    ``prefix`` names the struct that holds them, with its dot."""
+    n = lambda name: F.col(prefix + name)
+    words, chars = F.greatest(n("n_words"), F.lit(1)), F.greatest(n("word_chars"), F.lit(1))
     return {
-        "words": F.col("n_words").cast("double"),
-        "chars_per_word": F.col("word_chars") / words,
-        "symbols_per_char": F.col("n_symbols") / chars,
-        "repeated_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-        "repeated_word_share": F.col("n_repeat_words") / words,
-        "distinct_word_share": F.col("n_distinct_words") / words,
-        "upper_case_share": F.col("n_upper") / chars,
-        "punctuation_share": F.col("n_punctuation") / chars,
-        "digit_share": F.col("n_digits") / chars,
+        "words": n("n_words").cast("double"),
+        "chars_per_word": n("word_chars") / words,
+        "symbols_per_char": n("n_symbols") / chars,
+        "repeated_line_share": n("n_dup_lines") / F.greatest(n("n_lines"), F.lit(1)),
+        "repeated_word_share": n("n_repeat_words") / words,
+        "distinct_word_share": n("n_distinct_words") / words,
+        "upper_case_share": n("n_upper") / chars,
+        "punctuation_share": n("n_punctuation") / chars,
+        "digit_share": n("n_digits") / chars,
     }
 
 
@@ -136,9 +144,9 @@ class Rule:
         return " and ".join(f"{n} {s} {c:.6g}" for n, s, c in self.terms)
 
 
-def keep_column(rules: Sequence[Rule]) -> Column:
+def keep_column(rules: Sequence[Rule], prefix: str = "") -> Column:
     """The decision list as one CASE expression: false at the first rule that fits, else true."""
-    measures, out = features(), None
+    measures, out = features(prefix), None
     for rule in rules:
         fits = rule.column(measures)
         out = F.when(fits, F.lit(False)) if out is None else out.when(fits, F.lit(False))

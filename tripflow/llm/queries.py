@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import session
+from tripflow.llm import benchmark_overlap as overlap
+from tripflow.llm import byte_pairs
 from tripflow.llm import near_duplicates as near
 from tripflow.llm import quality_rules as rules
 from tripflow.llm import repeats
@@ -35,3 +39,23 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with what is left after passages of 200 bytes or more that repeat are removed."""
     left = repeats.remove_repeats(_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the words and items of the benchmark that it repeats in runs of ten words."""
+    found = overlap.overlap_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded to byte-pair tokens and decoded again, as digests."""
+    ranks = byte_pairs.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_pairs.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return byte_pairs.decode(encoded, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -257,11 +257,11 @@ def _remove(block: B.Block, length: int) -> list[pa.Array]:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
-    """One row per document: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans``
+    """One row per document: ``id_col`` (of any type), ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs) and ``kept``, the bytes that are left."""
     # The text's hash tells rows apart that share an id.
     texts = docs.select(
-        F.col(id_col).alias("original"), F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"),
+        F.col(id_col).alias("original"), F.xxhash64(id_col).alias("id"),
         F.xxhash64(text_col).alias("tag"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
 
