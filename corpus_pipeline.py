@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     session.prepare(spark)
     rest = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*rest, F.col("text").isNull().alias(OWN)).alias("row"), "text")
-    whole = F.udf(lambda kept: bytes(kept).decode("utf-8", "ignore"), "string")
+    whole = F.udf(lambda kept: bytes(kept).decode("utf-8", "ignore"), "string", useArrow=True)
     cut = repeats.remove_repeats(rows, "row")
     text = F.when(F.col("n_removed") > 0, whole("kept")).when(~F.col(f"row.{OWN}"), F.col("kept").cast("string"))
     out = cut.select(*[F.col(f"row.{c}").alias(c) for c in rest], text.alias("text"))
