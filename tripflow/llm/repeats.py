@@ -43,31 +43,36 @@ from tripflow.llm.staging import staged
 #: Bytes of the substrings that anchors are chosen from.
 ANCHOR_BYTES = 24
 #: Start positions hashed at a time.
-PIECE = 1 << 20
+PIECE = 1 << 17
 #: Occurrences above which an anchor's starts are dealt out more finely.
 FREQUENT = 2_000
 #: Bytes that are transformed together.
-TRANSFORM_BYTES = 2 << 20
+TRANSFORM_BYTES = 3 << 19
 #: Cuts that a task remembers having sent.
 REMEMBERED = 200_000
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Rotations of the text in the order of their first ``depth`` bytes or more."""
-    key = text.astype(np.uint64)
-    for step in (1, 2, 4):
-        key = key << np.uint64(8 * step) | np.roll(key, -step)
-    done = 8
+    n = len(text)
+    place, place_bits = np.arange(n, dtype=np.uint64), n.bit_length()
+    rank = text.astype(np.uint64)
+    rank, bits, done = rank << np.uint64(8) | np.roll(rank, -1), 16, 2
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
+        key = rank << np.uint64(bits) | np.roll(rank, -done)
+        done *= 2
+        if 2 * bits + place_bits <= 64:  # sorting values is much faster than sorting their places
+            key = key << np.uint64(place_bits) | place
+            key.sort()
+            order, ordered = (key & np.uint64((1 << place_bits) - 1)).astype(np.int64), key >> np.uint64(place_bits)
+        else:
+            order = np.argsort(key)
+            ordered = key[order]
         fresh = np.r_[False, ordered[1:] != ordered[:-1]]
-        if done >= depth or fresh.sum() == len(text) - 1:
+        if done >= depth or fresh.sum() == n - 1:
             return order
-        rank = np.empty(len(text), np.uint64)
         rank[order] = np.cumsum(fresh)
-        key = rank << np.uint64(32) | np.roll(rank, -done)
-        done *= 2
+        bits = place_bits
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -134,8 +139,9 @@ def anchors(buf: np.ndarray, length: int, breaks: np.ndarray) -> tuple[np.ndarra
         h, width = B._BYTE_VALUE[piece], 1
         while width < ANCHOR_BYTES:
             step = min(width, ANCHOR_BYTES - width)
-            h = B.mix(h[: len(h) - step] * np.uint64(B._BASE) + h[step:])
+            h = h[: len(h) - step] * np.uint64(pow(B._BASE, step, 2**64)) + h[step:]
             width += step
+        h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         places = np.arange(len(h), dtype=np.uint64)
         # Of equal hashes the last place wins; 21 bits hold a place in the piece.
         least = (h & ~np.uint64((1 << 21) - 1)) | (np.uint64((1 << 21) - 1) - places)
@@ -200,9 +206,9 @@ def _cut(block: B.Block, length: int, seen: set) -> pa.RecordBatch:
         seen.add((k, digest))
     rows = pa.array(of)
     return pa.RecordBatch.from_arrays(
-        [block.rows.column("id").take(rows), block.rows.column("tag").take(rows), pa.array(key.view(np.int64)),
+        [block.rows.column("row").take(rows), pa.array(key.view(np.int64)),
          pa.array(kind.view(np.int64)), pa.array(start), pa.array(count), pa.array(cuts, pa.binary())],
-        names=["id", "tag", "anchor", "kind", "start", "starts", "cut"],
+        names=["row", "anchor", "kind", "start", "starts", "cut"],
     )
 
 
@@ -259,10 +265,10 @@ def _remove(block: B.Block, length: int) -> list[pa.Array]:
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
     """One row per document: ``id_col`` (of any type), ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs) and ``kept``, the bytes that are left."""
-    # The text's hash tells rows apart that share an id.
+    # Id and text together tell rows apart that share an id.
     texts = docs.select(
-        F.col(id_col).alias("original"), F.xxhash64(id_col).alias("id"),
-        F.xxhash64(text_col).alias("tag"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        F.col(id_col).alias("original"), F.xxhash64(id_col, text_col).alias("row"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,16 +280,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             good = np.flatnonzero(count > 0)
             rows = pa.array(owner[good])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[good].view(np.int64)), block.rows.column("id").take(rows), block.rows.column("tag").take(rows),
+                [pa.array(key[good].view(np.int64)), block.rows.column("row").take(rows),
                  pa.array(_pack(start[good] - block.first[owner[good]], distance[good], count[good]))],
-                names=["anchor", "id", "tag", "place"],
+                names=["anchor", "row", "place"],
             )
 
-    found = staged(texts.select("id", "tag", "text").mapInArrow(find, "anchor long, id long, tag long, place long"))
+    found = staged(texts.select("row", "text").mapInArrow(find, "anchor long, row long, place long"))
     common = found.groupBy("anchor").agg(F.count("*").alias("frequency")).where("frequency > 1")
     wanted = (
-        found.join(common, "anchor").groupBy("id", "tag").agg(F.collect_set(F.struct("anchor", "place", "frequency")).alias("a"))
-        .select("id", "tag", "a.anchor", "a.place", "a.frequency")
+        found.join(common, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "place", "frequency")).alias("a"))
+        .select("row", "a.anchor", "a.place", "a.frequency")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,15 +300,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 seen.clear()
 
     cuts = staged(
-        texts.select("id", "tag", "text").join(wanted, ["id", "tag"])
-        .mapInArrow(cut, "id long, tag long, anchor long, kind long, start long, starts long, cut binary")
+        texts.select("row", "text").join(wanted, "row")
+        .mapInArrow(cut, "row long, anchor long, kind long, start long, starts long, cut binary")
     )
     kinds = cuts.groupBy("anchor", "kind").agg(F.max("cut").alias("cut"), F.max("starts").alias("starts"), F.count("*").alias("times"))
     marked = kinds.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda b: _mark(b, length), "anchor long, kind long, hits binary")
-    hits = cuts.select("id", "tag", "anchor", "kind", "start").join(marked, ["anchor", "kind"])
-    hits = hits.groupBy("id", "tag").agg(F.collect_set(F.struct("start", "hits")).alias("hits"))
+    hits = cuts.select("row", "anchor", "kind", "start").join(marked, ["anchor", "kind"])
+    hits = hits.groupBy("row").agg(F.collect_set(F.struct("start", "hits")).alias("hits"))
 
-    source = texts.join(hits, ["id", "tag"], "left").select("original", "text", "hits")
+    source = texts.join(hits, "row", "left").select("original", "text", "hits")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in B.blocks(batches, "text"):
