@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import session
+from tripflow.llm import backoff_model, byte_pairs, host_reputation, quality_network
 from tripflow.llm import benchmark_overlap as overlap
-from tripflow.llm import byte_pairs
 from tripflow.llm import near_duplicates as near
 from tripflow.llm import quality_rules as rules
 from tripflow.llm import repeats
+from tripflow.llm.staging import staged
+
+#: Hosts and paths that are allowed or blocked whatever their reputation.
+URL_RULES = (
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +65,40 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document belongs to a fold of the ids; one without an id belongs to none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its probability of being good; a third of the ids is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    features = staged(quality_network.pooled(docs, quality_network.word_vectors(docs.select("text"))))
+    held_out = _in_fold(1, 3)
+    network = quality_network.fit(features.where(~held_out), _table(spark, data_dir, "labels").select("doc_id", "quality"))
+    return quality_network.scored(features, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document scored by a backoff model; a seventh of the ids is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    model = backoff_model.train(docs.where(~_in_fold(2, 7)).select("text"))
+    return backoff_model.score(docs, model).select(
+        "doc_id", _in_fold(2, 7).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page allowed or blocked by URL rules, else by its host's labelled pages.
+
+    A page shows the document whose number stands in its path."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    number = F.regexp_extract(host_reputation.path_of(F.col("url")), "/([0-9]{1,18})", 1)
+    labels = _table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("bad"))
+    shown = pages.select(host_reputation.host_of(F.col("url")).alias("host"), number.try_cast("long").alias("doc_id"))
+    outcomes = shown.join(labels, "doc_id")
+    return host_reputation.judge(pages, outcomes.select("host", "bad"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
