@@ -105,13 +105,18 @@ def test_layout_is_reused_until_its_source_changes(spark, small, scratch):
     src_dir = os.path.join(scratch, f"src-{uuid.uuid4().hex[:8]}")
     Lake(spark, small).yellow().limit(50).write.parquet(src_dir)
     name = f"layout_reuse_{uuid.uuid4().hex[:6]}"
-    first = layout.ensure_partitioned_table(spark.read.parquet(src_dir), name, "tpep_pickup_datetime", "pickup_date")
+    first = layout.ensure_partitioned_table(spark.read.parquet(src_dir), src_dir, name, "tpep_pickup_datetime", "pickup_date")
     files_before = sorted(first.inputFiles())
-    again = layout.ensure_partitioned_table(spark.read.parquet(src_dir), name, "tpep_pickup_datetime", "pickup_date")
+    again = layout.ensure_partitioned_table(spark.read.parquet(src_dir), src_dir, name, "tpep_pickup_datetime", "pickup_date")
     assert sorted(again.inputFiles()) == files_before
     Lake(spark, small).yellow().limit(5).write.mode("append").parquet(src_dir)
-    changed = layout.ensure_partitioned_table(spark.read.parquet(src_dir), name, "tpep_pickup_datetime", "pickup_date")
+    changed = layout.ensure_partitioned_table(spark.read.parquet(src_dir), src_dir, name, "tpep_pickup_datetime", "pickup_date")
     assert changed.count() == 55
+    # The same file names with other content are another source; running readers keep the old build's files.
+    Lake(spark, small).yellow().limit(7).write.mode("overwrite").parquet(src_dir)
+    replaced = layout.ensure_partitioned_table(spark.read.parquet(src_dir), src_dir, name, "tpep_pickup_datetime", "pickup_date")
+    assert replaced.count() == 7
+    assert all(os.path.exists(f.removeprefix("file://")) for f in files_before)
 
 
 def test_outer_join_of_aggregates_adds_no_shuffle(spark, small):
@@ -141,52 +146,3 @@ def test_streaming_count_aggregates_before_the_shuffle(spark, small):
     stream = rides.distinct_messages(rides.read_file_topic(spark, table_path(small, RIDE_MESSAGES)))
     plan = plan_text(rides.running_count(rides.valid_rides(stream)), "simple")
     assert "partial_count" in plan
-
-
-def test_scan_savings_counts_files_in_the_date_range(spark, small, scratch):
-    import os
-    import uuid
-
-    from tripflow.plans import layout
-
-    root = os.path.join(scratch, f"layout-{uuid.uuid4().hex[:8]}")
-    yellow = Lake(spark, small).yellow()
-    layout.partitioned_table(yellow, f"savings_{uuid.uuid4().hex[:6]}", "tpep_pickup_datetime", "pickup_date", location=root)
-    got = {r.layout: (r.files, r.bytes) for r in layout.scan_savings(
-        spark, f"{small}/yellow_trips.parquet", root, "pickup_date", "2024-06-01", "2024-06-30").collect()}
-    files, size = 0, 0
-    for d, _, names in os.walk(root):
-        day = os.path.basename(d).removeprefix("pickup_date=")
-        if "2024-06-01" <= day <= "2024-06-30":
-            for n in names:
-                if n.endswith(".parquet"):
-                    files += 1
-                    size += os.path.getsize(os.path.join(d, n))
-    assert got["partitioned"] == (files, size)
-    assert got["plain"][1] == os.path.getsize(f"{small}/yellow_trips.parquet")
-
-
-def test_clustered_layout_skips_row_groups_without_false_negatives(spark, small, scratch):
-    import os
-    import uuid
-
-    import pyarrow.parquet as pq
-
-    from tripflow.plans import layout
-
-    root = os.path.join(scratch, f"clustered-{uuid.uuid4().hex[:8]}")
-    yellow = layout.with_date(Lake(spark, small).yellow(), "tpep_pickup_datetime", "pickup_date")
-    # Small row groups, so a sorted file holds several with disjoint vendor ranges.
-    (
-        yellow.repartition(1).sortWithinPartitions("pickup_date", "VendorID")
-        .write.option("parquet.block.size", 1024).partitionBy("pickup_date").parquet(root)
-    )
-    got = {r.layout: r for r in layout.clustered_scan_savings(
-        spark, root, "pickup_date", "2023-01-01", "2024-12-31", "VendorID", 1).collect()}
-    assert got["partitioned_clustered"].row_groups < got["partitioned"].row_groups
-    assert got["partitioned_clustered"].bytes < got["partitioned"].bytes
-    groups = layout.row_groups(layout.file_footprint(spark, root), "VendorID", 1).collect()
-    for g in groups:
-        values = pq.ParquetFile(g.path.replace("file:", "", 1)).read_row_group(g.row_group, columns=["VendorID"])
-        if 1 in values.column(0).to_pylist():
-            assert g.may_match

@@ -23,7 +23,7 @@ from tripflow.plans import ingest, layout, models, quality, reports, revenue
 from tripflow.plans.refresh import refresh_trip_models
 from tripflow.plans.reports import since
 from tripflow.sources import catalog, landing
-from tripflow.sources.tables import PICKUP_COLUMN, RIDE_MESSAGES, SERVICE_COLUMNS, Lake, table_path
+from tripflow.sources.tables import PICKUP_COLUMN, RIDE_MESSAGES, Lake, table_path
 from tripflow.streaming import rides
 
 
@@ -274,7 +274,7 @@ def day_trips_by_base(spark: SparkSession, data_dir: str, day: str = "2024-03-15
     lake = _lake(spark, data_dir)
     raw = lake.fhv()
     table = layout.ensure_partitioned_table(
-        raw, "fhv_trips_by_dropoff_date", "dropoff_datetime", "dropoff_date", ["dispatching_base_num"]
+        raw, lake.path("fhv_trips"), "fhv_trips_by_dropoff_date", "dropoff_datetime", "dropoff_date", ["dispatching_base_num"]
     )
     day_rows = layout.scan_day(table, "dropoff_date", day).select(*raw.columns)
     # The order among equal bases is free; the tie-breakers let the range
@@ -339,8 +339,8 @@ def trips_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = revenue.union_common_columns(lake.green(), lake.yellow())
     return catalog.sql(
         spark,
-        "SELECT service_type, count(1) AS trips FROM trips_data GROUP BY service_type",
-        trips_data=trips,
+        "SELECT service_type, count(*) AS trips FROM stacked GROUP BY ALL",
+        stacked=trips,
     )
 
 
@@ -412,7 +412,7 @@ def _partitioned_yellow(spark: SparkSession, data_dir: str, rebuild: bool = Fals
     """The date-partitioned yellow table, reused while its source is unchanged."""
     lake = _lake(spark, data_dir)
     return layout.ensure_partitioned_table(
-        lake.yellow(), PARTITIONED_YELLOW, "tpep_pickup_datetime", "pickup_date", ["VendorID"], rebuild=rebuild
+        lake.yellow(), lake.path("yellow_trips"), PARTITIONED_YELLOW, "tpep_pickup_datetime", "pickup_date", ["VendorID"], rebuild
     )
 
 
@@ -444,30 +444,6 @@ def vendor_trip_count(
     )
 
 
-def partition_scan_savings(
-    spark: SparkSession, data_dir: str, lo: str = "2024-06-01", hi: str = "2024-06-30"
-) -> DataFrame:
-    """Files and bytes a pickup-date range scan opens in the raw yellow table
-    against the date-partitioned layout."""
-    lake = _lake(spark, data_dir)
-    _partitioned_yellow(spark, data_dir)
-    return layout.scan_savings(
-        spark, lake.path("yellow_trips"), session.table_location(spark, PARTITIONED_YELLOW), "pickup_date", lo, hi
-    )
-
-
-def clustered_scan_savings(
-    spark: SparkSession, data_dir: str, vendor: int = 1, lo: str = "2024-06-01", hi: str = "2024-12-31"
-) -> DataFrame:
-    """Row groups and bytes one vendor's pickup-date range scan reads in the
-    date-partitioned yellow layout, with and without skipping by the vendor
-    statistics that its vendor-sorted files carry."""
-    _partitioned_yellow(spark, data_dir)
-    return layout.clustered_scan_savings(
-        spark, session.table_location(spark, PARTITIONED_YELLOW), "pickup_date", lo, hi, "VendorID", vendor
-    )
-
-
 def scan_trip_periods(
     spark: SparkSession, data_dir: str, periods: tuple[str, ...] = ("2024-01", "2024-02", "2024-03")
 ) -> DataFrame:
@@ -538,7 +514,7 @@ def backfill_trip_periods(
     first: str = "2025-01",
     last: str = "2025-06",
     skip_missing: bool = False,
-    files_per_period: int = 2,
+    files_per_period: int | None = None,
 ) -> DataFrame:
     """Load a service's monthly extracts for a range of periods into the
     period-partitioned lake table ``<service>_tripdata``; a rerun replaces
@@ -549,12 +525,7 @@ def backfill_trip_periods(
     loaded, _ = ingest.backfill(
         lake.landing(), service, first, last, target, f"{root}/quarantine/{service}_tripdata", skip_missing, files_per_period
     )
-    schema = T.StructType(
-        [T.StructField(n, t) for n, t in SERVICE_COLUMNS[service]]
-        + [T.StructField("source_file", T.StringType()), T.StructField("source_line", T.LongType()),
-           T.StructField("period", T.StringType())]
-    )
-    table = catalog.external_table(spark, f"{service}_tripdata", target, schema=schema)
+    table = catalog.external_table(spark, f"{service}_tripdata", target, schema=ingest.lake_schema(service))
     return table.where(F.col("period").isin(loaded))
 
 
@@ -568,22 +539,24 @@ def scan_lake_periods(
     period-partitioned lake, then read the lake back by period folder: only
     the listed periods' folders are listed and read, as a year/month glob
     would."""
-    first, last = min(periods), max(periods)
-    backfill_trip_periods(spark, data_dir, service, first, last, skip_missing=True)
-    target = f"{session.workspace(spark)}/lake/{service}_tripdata"
-    return layout.read_periods(spark, target, list(periods))
+    root = session.workspace(spark)
+    target = f"{root}/lake/{service}_tripdata"
+    loaded, _ = ingest.load_periods(_lake(spark, data_dir).landing(), service, periods, target, f"{root}/quarantine/{service}_tripdata", True)
+    return layout.read_periods(spark, target, loaded, ingest.lake_schema(service))
 
 
 def refresh_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the ``taxi_zone_lookup`` table with the landing zone CSV."""
-    rows, _ = ingest.parse_zones(_lake(spark, data_dir).landing())
+    rows, rejects = ingest.parse_zones(_lake(spark, data_dir).landing())
+    rejects.write.mode("overwrite").parquet(f"{session.workspace(spark)}/quarantine/taxi_zone_lookup")
     return catalog.publish_table(rows, "taxi_zone_lookup")
 
 
 def ingest_accident_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed rows of the yearly accident archives, published as the table
     ``road_accidents`` partitioned by OBJECTID range bucket."""
-    rows, _ = ingest.conform_accidents(_lake(spark, data_dir).landing())
+    rows, rejects = ingest.conform_accidents(_lake(spark, data_dir).landing())
+    rejects.write.mode("overwrite").parquet(f"{session.workspace(spark)}/quarantine/road_accidents")
     return layout.range_partitioned_table(rows, "road_accidents", "OBJECTID", "objectid_bucket", 0, 100, 10)
 
 
@@ -598,6 +571,64 @@ def infer_landing_csv_schema(spark: SparkSession, data_dir: str, service: str =
     return ingest.infer_types(files)
 
 
+def scan_landing_csv_table(spark: SparkSession, data_dir: str, service: str = "yellow") -> DataFrame:
+    """A service's landing extracts laid out as CSV, one folder per month, and
+    registered as the text table ``<service>_landing_csv`` over all of them."""
+    rows = ingest.csv_text_table(_lake(spark, data_dir).landing(), service)
+    name = f"{service}_landing_csv"
+    folder, plain = session.new_build(spark, name), {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rows.write.partitionBy("period").options(**plain).csv(folder)
+    return catalog.external_table(spark, name, folder, "csv", rows.schema, **plain)
+
+
+def clean_trip_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's raw trips with every source line once, published as
+    ``<service>_trips_clean`` by source period; returns rows read and kept."""
+    lake, report = _lake(spark, data_dir), []
+    for service in ("yellow", "green", "fhv"):
+        raw = lake.service(service)
+        clean = catalog.publish_table(ingest.once_per_source_line(raw), f"{service}_trips_clean", partition_by=["period"])
+        period = F.regexp_extract("source_file", r"_tripdata_(\d{4}-\d{2})", 1).alias("period")
+        read = raw.groupBy(period).agg(F.count("*").alias("rows_read"))
+        kept = clean.groupBy("period").agg(F.count("*").alias("rows_kept"))
+        report.append(read.join(kept, "period").select(F.lit(service).alias("service"), "period", "rows_read", "rows_kept"))
+    return report[0].union(report[1]).union(report[2])
+
+
+def district_accident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road accidents per year and district by severity and kind of road user."""
+    rows, _ = ingest.conform_accidents(_lake(spark, data_dir).landing())
+    return ingest.district_accidents(rows)
+
+
+def staged_fhv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared tests of the for-hire models, published as ``fhv_quality_report``."""
+    lake = _lake(spark, data_dir)
+    staged = models.stage_fhv(lake.fhv())
+    suite = quality.fhv_suite(staged, models.fact_fhv_trips(staged, models.dim_zones(lake.zones())), lake.zones())
+    return catalog.publish_table(quality.run_suite(*suite), "fhv_quality_report")
+
+
+def _with_landed(lake: Lake, service: str) -> DataFrame:
+    """Held trips and those of all landed months, loaded under their source period."""
+    files, root = lake.landing(), session.workspace(lake.spark)
+    period = F.regexp_extract("name", r"_tripdata_(\d{4}-\d{2})", 1)
+    months = sorted(r[0] for r in ingest.service_files(files, service).select(period).distinct().collect())
+    target = f"{root}/lake/{service}_landed"
+    loaded, _ = ingest.load_periods(files, service, months, target, f"{root}/quarantine/{service}_landed")
+    landed = layout.read_periods(lake.spark, target, loaded, ingest.lake_schema(service))
+    return lake.service(service).unionByName(landed.drop("period"))
+
+
+def publish_landed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the landed months to the trips already held and republish the fact
+    table and the revenue mart over both; returns the mart."""
+    lake = _lake(spark, data_dir)
+    green, yellow = models.stage_green(_with_landed(lake, "green")), models.stage_yellow(_with_landed(lake, "yellow"))
+    fact = catalog.publish_table(models.fact_trips(green, yellow, models.dim_zones(lake.zones())), "fact_trips_landed")
+    return catalog.publish_table(models.monthly_zone_revenue(fact), "dm_monthly_zone_revenue_landed")
+
+
 # --- tip model -----------------------------------------------------------------------------
 
 
@@ -651,6 +682,13 @@ def explain_tip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tips.explain(model, features, tips.labelled(features))
 
 
+def monitor_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors, per landed month, of the tip model trained on the trips already held."""
+    model, features = _fitted(spark, data_dir)
+    rows, _ = ingest.convert_trips(ingest.service_files(_lake(spark, data_dir).landing(), "yellow"), "yellow")
+    return tips.monitor(model, features, tips.feature_table(rows, ["period"]))
+
+
 def tune_tip_model(spark: SparkSession, data_dir: str, trials: int = 5, parallelism: int = 2) -> DataFrame:
     """Random search over the L1 and L2 penalties; saves the best model under
     ``<workspace>/models/tip_model_tuned`` and returns every trial."""
@@ -677,7 +715,7 @@ def batch_predict_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ride_stream(spark: SparkSession, data_dir: str, lateness: str | None = None):
     session.prepare(spark)
     source = table_path(data_dir, RIDE_MESSAGES)
-    messages = rides.distinct_messages(rides.read_file_topic(spark, source), lateness=lateness or rides.DEFAULT_LATENESS)
+    messages = rides.distinct_messages(rides.read_file_topic(spark, source), lateness=lateness)
     return source, messages
 
 
@@ -692,18 +730,14 @@ def read_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each ride message: valid ones go on to a clean topic, the rest
-    to a quarantine with their reason and offsets; returns every status."""
+    """Check each ride message: valid ones go on to a clean topic, the folder
+    ``status=valid``, the rest to a quarantine folder per reason; returns every
+    status."""
     source, messages = _ride_stream(spark, data_dir)
     loc = session.stream_location(spark, "validate_ride_messages", source)
-    checked = rides.with_status(messages)
-    clean = checked.where(F.col("status") == "valid").select("key", "value", "topic", "partition", "offset", "timestamp")
-    rejected = checked.where(F.col("status") != "valid").select("key", "value", "topic", "partition", "offset", "timestamp", "status")
-    rides.run_to_files(clean, f"{loc}/clean", f"{loc}/checkpoint_clean")
-    rides.run_to_files(rejected, f"{loc}/quarantine", f"{loc}/checkpoint_quarantine")
-    ok = rides.read_back(spark, f"{loc}/clean", clean.schema).select("partition", "offset", F.lit("valid").alias("status"))
-    bad = rides.read_back(spark, f"{loc}/quarantine", rejected.schema).select("partition", "offset", "status")
-    return ok.unionByName(bad)
+    checked = rides.with_status(messages).select("key", "value", "topic", "partition", "offset", "timestamp", "status")
+    rides.run_to_files(checked, f"{loc}/messages", f"{loc}/checkpoint", partition_by=("status",))
+    return rides.read_back(spark, f"{loc}/messages", checked.schema).select("partition", "offset", "status")
 
 
 def branch_rides_by_price(spark: SparkSession, data_dir: str, threshold: float = 40.0) -> DataFrame:
@@ -731,10 +765,10 @@ def running_vendor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _updates_job(spark, "running_vendor_count", source, counts, ["vendorId"])
 
 
-def tumbling_vendor_count(spark: SparkSession, data_dir: str, lateness: str = "1 day") -> DataFrame:
+def tumbling_vendor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ride messages per vendor in one-minute tumbling windows of the
-    message timestamp; window state is kept for ``lateness``."""
-    source, messages = _ride_stream(spark, data_dir, lateness)
+    message timestamp, however late a message arrives."""
+    source, messages = _ride_stream(spark, data_dir)
     counts = rides.tumbling_count(rides.valid_rides(messages))
     return _updates_job(spark, "tumbling_vendor_count", source, counts, ["vendorId", "window_start"])
 

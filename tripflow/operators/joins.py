@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only for a side whose row count is checked to be small.
-
-    The count is one cheap job over the dimension. Above the bound the side
-    is returned unhinted and the planner falls back to a shuffle join, with
-    adaptive execution free to re-plan at run time.
-    """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def known_zones(zones: DataFrame, unknown_borough: str = "Unknown") -> DataFrame:
     """Zones with a known borough."""
     return zones.where(F.col("borough") != unknown_borough)
@@ -40,7 +26,7 @@ def with_zones(
     ``how='inner'`` trips whose ids match no zone row drop; with 'left' they
     stay with NULL attributes. NULL ids never match.
     """
-    dim = bounded_broadcast(zones.select("locationid", *attrs))
+    dim = zones.select("locationid", *attrs)
     out = trips
     for role, col in (("pickup", pickup_col), ("dropoff", dropoff_col)):
         side = dim.select(

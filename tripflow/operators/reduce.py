@@ -4,7 +4,7 @@ This is the DataFrame form of a keyed reduce. It runs in two phases like a
 combiner: each input partition first merges its own rows per key
 (``mapInPandas``), so at most one partial value per key and partition
 crosses the shuffle; the partials are then hash-partitioned by key and each
-partition merges its keys in one pass (``mapInPandas`` again). A hot key
+partition merges its sorted keys as a stream (``mapInPandas`` again). A hot key
 therefore costs one row per map partition in the final phase, never its
 full row count.
 
@@ -27,6 +27,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+#: Partial results that a task gathers before it sends them on.
+MAX_PARTIALS = 500_000
+
 Merge = Callable[[tuple, tuple], tuple]
 
 
@@ -95,16 +98,32 @@ def reduce_by_key(
     keys, values = list(keys), list(values)
     schema = df.select(*keys, *values).schema
 
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
+    def before_shuffle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
         for pdf in batches:
-            part = _reduce_frame(pdf, keys, values, merge)
-            acc = part if acc is None else _reduce_frame(pd.concat([acc, part], ignore_index=True), keys, values, merge)
-        if acc is not None:
-            yield _cast(acc, schema)
-
-    partials = df.select(*keys, *values).mapInPandas(combine, schema)
-    out = partials.repartition(*keys).mapInPandas(combine, schema)
+            held.append(_reduce_frame(pdf, keys, values, merge))
+            if sum(map(len, held)) > MAX_PARTIALS:
+                yield _cast(_reduce_frame(pd.concat(held, ignore_index=True), keys, values, merge), schema)
+                held = []
+        if held:
+            yield _cast(_reduce_frame(pd.concat(held, ignore_index=True), keys, values, merge), schema)
+
+    def after_sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for pdf in batches:
+            if len(pdf):
+                rows = pdf if last is None else pd.concat([last, pdf], ignore_index=True)
+                merged = _reduce_frame(rows, keys, values, merge)
+                # The key of the last row can go on in the next batch.
+                end = rows[keys].iloc[-1]
+                same = ((merged[keys] == end) | (merged[keys].isna() & end.isna())).all(axis=1)
+                last = merged[same]
+                yield _cast(merged[~same].copy(), schema)
+        if last is not None:
+            yield _cast(last.copy(), schema)
+
+    partials = df.select(*keys, *values).mapInPandas(before_shuffle, schema)
+    out = partials.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(after_sort, schema)
     if value_names:
         out = out.withColumnsRenamed(dict(zip(values, value_names)))
     return out

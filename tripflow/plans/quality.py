@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import bounded_broadcast
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -35,7 +35,7 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 
 def check_relationships(df: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Rows whose non-NULL value has no row in the parent; NULL passes."""
-    keys = bounded_broadcast(parent.select(F.col(field).alias("__parent")).distinct())
+    keys = parent.select(F.col(field).alias("__parent")).distinct()
     return df.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("__parent"), "left_anti")
 
 
@@ -57,39 +57,34 @@ class Check:
     values: tuple = ()
 
 
-def _row_check_counts(df: DataFrame, checks: Sequence[Check]) -> list[tuple[Check, DataFrame]]:
-    """Failure counts of one model's checks, all row checks in one scan.
+def _failures(df: DataFrame, checks: Sequence[Check]) -> list[DataFrame]:
+    """``check`` (its number) and ``failures``, all row checks of a model in one scan.
 
-    not_null counts NULL rows, accepted_values counts distinct non-NULL
-    values outside the list, relationships counts rows whose non-NULL value
-    has no parent (each parent's distinct keys joined with a size-checked
-    broadcast), and unique counts distinct values occurring more than once,
-    which needs its own aggregation by value.
+    not_null counts NULL rows, accepted_values distinct non-NULL values outside
+    the list, relationships rows whose non-NULL value has no parent. unique
+    counts values that occur more than once, which takes an aggregation of its
+    own.
     """
-    row_checks = [c for c in checks if c.test != "unique"]
-    out: list[tuple[Check, DataFrame]] = []
-    if row_checks:
-        flagged = df
-        aggs = []
-        for i, ch in enumerate(row_checks):
-            col = F.col(ch.column)
-            if ch.test == "not_null":
-                aggs.append(F.count_if(col.isNull()).alias(f"c{i}"))
-            elif ch.test == "accepted_values":
-                bad = col.isNotNull() & ~col.isin(list(ch.values))
-                aggs.append(F.count_distinct(F.when(bad, col)).alias(f"c{i}"))
-            elif ch.test == "relationships":
-                keys = bounded_broadcast(ch.parent.select(F.col(ch.field).alias(f"__parent{i}")).distinct())
-                flagged = flagged.join(keys, col == F.col(f"__parent{i}"), "left")
-                aggs.append(F.count_if(col.isNotNull() & F.col(f"__parent{i}").isNull()).alias(f"c{i}"))
-            else:
-                raise ValueError(f"unknown test {ch.test}")
-        counts = flagged.agg(*aggs)
-        for i, ch in enumerate(row_checks):
-            out.append((ch, counts.select(F.col(f"c{i}").alias("failures"))))
-    for ch in checks:
-        if ch.test == "unique":
-            out.append((ch, check_unique(df, ch.column).agg(F.count(F.lit(1)).alias("failures"))))
+    out, counts, flagged = [], [], df
+    for i, check in enumerate(checks):
+        col = F.col(check.column)
+        if check.test == "unique":
+            repeated = check_unique(df, check.column).agg(F.count("*").alias("failures"))
+            out.append(repeated.select(F.lit(i).alias("check"), "failures"))
+            continue
+        if check.test == "not_null":
+            count = F.count_if(col.isNull())
+        elif check.test == "accepted_values":
+            count = F.count_distinct(F.when(col.isNotNull() & ~col.isin(list(check.values)), col))
+        elif check.test == "relationships":
+            parents = check.parent.select(F.col(check.field).alias(f"__parent{i}")).distinct()
+            flagged = flagged.join(parents, col == F.col(f"__parent{i}"), "left")
+            count = F.count_if(col.isNotNull() & F.col(f"__parent{i}").isNull())
+        else:
+            raise ValueError(f"unknown test {check.test}")
+        counts.append(F.struct(F.lit(i).alias("check"), count.alias("failures")))
+    if counts:
+        out.append(flagged.agg(F.array(*counts).alias("all")).select(F.inline("all")))
     return out
 
 
@@ -102,22 +97,11 @@ def run_suite(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFram
     """
     parts = []
     for model, df in models.items():
-        for ch, failures in _row_check_counts(df, [c for c in checks if c.model == model]):
-            parts.append(
-                failures.select(
-                    F.lit(ch.model).alias("model"),
-                    F.lit(ch.column).alias("column_name"),
-                    F.lit(ch.test).alias("test"),
-                    F.lit(ch.severity).alias("severity"),
-                    F.col("failures").cast("bigint").alias("failures"),
-                )
-            )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    )
+        own = [c for c in checks if c.model == model]
+        about = F.array(*[F.struct(*[F.lit(getattr(c, k)).alias(n) for k, n in (("model", "model"), ("column", "column_name"), ("test", "test"), ("severity", "severity"))]) for c in own])
+        for found in _failures(df, own):
+            parts.append(found.select(F.element_at(about, F.col("check") + 1).alias("c"), F.col("failures").cast("bigint").alias("failures")).select("c.*", "failures"))
+    return reduce(DataFrame.unionByName, parts).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
 
 
 ACCEPTED_PAYMENT_TYPES = (1, 2, 3, 4, 5, 6)
@@ -138,3 +122,13 @@ def trip_suite(green: DataFrame, yellow: DataFrame, zones: DataFrame, mart: Data
         ]
     checks.append(Check("monthly_zone_revenue", "revenue_monthly_total_amount", "not_null", "error"))
     return models, checks
+
+
+def fhv_suite(staged: DataFrame, fact: DataFrame, zones: DataFrame) -> tuple[dict, list[Check]]:
+    """The declared tests of the for-hire models: trip keys and zone relationships."""
+    models = {"stage_fhv_trips": staged, "build_fact_fhv_trips": fact}
+    checks = []
+    for model in models:
+        checks.append(Check(model, "tripid", "unique", "warn"))
+        checks += [Check(model, c, "relationships", "warn", zones, "locationid") for c in ("pickup_locationid", "dropoff_locationid")]
+    return models, checks

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import duration_seconds, file_period, payment_type_description, route_label
-from tripflow.operators.joins import bounded_broadcast
 
 
 def as_date(value: str | dt.date) -> dt.date:
@@ -61,7 +60,7 @@ def largest_tip_day(trips: DataFrame, month: int, ts: str = "tpep_pickup_datetim
 
 
 def _zone_names(zones: DataFrame) -> DataFrame:
-    return bounded_broadcast(zones.select("locationid", "zone"))
+    return zones.select("locationid", "zone")
 
 
 def top_destination(

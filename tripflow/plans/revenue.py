@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import align, bounded_broadcast
+from tripflow.operators.joins import align
 from tripflow.plans.reports import since
 
 PICKUP_RENAMES = {
@@ -89,7 +89,7 @@ def hourly_with_zones(combined: DataFrame, zones: DataFrame) -> DataFrame:
     """Combined hourly revenue with zone attributes; unmatched zones drop.
 
     Both the zone id and the zone name are kept."""
-    z = bounded_broadcast(zones.select("locationid", "borough", "zone", "service_zone"))
+    z = zones.select("locationid", "borough", "zone", "service_zone")
     joined = combined.withColumnRenamed("zone", "locationid").join(z, "locationid", "inner")
     return joined.select(
         "hour",

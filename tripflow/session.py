@@ -16,12 +16,21 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "spark.tripflow.workspace"
 
+# Stream state (dedup keys, window counts) lives in RocksDB, off the JVM heap.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Part of the names of stream state; raise it when a stream's logic changes, so
+# that old state is not continued by new logic.
+STREAM_LOGIC = 2
+
 _SHIPPED: set[str] = set()
 
 
@@ -29,6 +38,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the UTC session zone, make sure a checkpoint folder is set and
     ship this package to the session's Python workers."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set(STATE_STORE_CONF, STATE_STORE)
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -67,6 +77,13 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/tables/{name}"
 
 
+def new_build(spark: SparkSession, name: str, version: str = "build") -> str:
+    """A folder of its own for each build of a table, so that a rebuild never
+    takes files from under a reader. Old builds stay until an operator clears
+    them."""
+    return f"{table_location(spark, name)}/{version}-{uuid.uuid4().hex[:12]}"
+
+
 def report_location(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/reports/{name}"
 
@@ -79,7 +96,7 @@ def stream_location(spark: SparkSession, name: str, source: str) -> str:
     checkpoint instead of reprocessing.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{workspace(spark)}/streams/{name}-{tag}"
+    return f"{workspace(spark)}/streams/{name}-{STREAM_LOGIC}-{tag}"
 
 
 def builder(app_name: str = "tripflow", master: str | None = None) -> SparkSession.Builder:
@@ -91,11 +108,7 @@ def builder(app_name: str = "tripflow", master: str | None = None) -> SparkSessi
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Stream state (dedup keys, window counts) lives in RocksDB, off the JVM heap.
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
+        .config(STATE_STORE_CONF, STATE_STORE)
     )
     if master:
         b = b.master(master)

@@ -1,8 +1,8 @@
 """Publishing DataFrames as named views and tables, and external tables.
 
-Tables are written as Parquet under the workspace and registered in the
-session catalog with an explicit location, so a rerun in a new session
-overwrites the same folder instead of failing on a non-empty location.
+Tables are written as Parquet under the workspace, each build in a new folder,
+and then registered in the session catalog with that location. A rebuild
+therefore leaves running readers of the last build alone.
 Reading the published table back cuts the lineage of everything upstream.
 """
 
@@ -40,7 +40,7 @@ def publish_table(
     writes its folders one after another and readers can skip row groups.
     """
     spark = df.sparkSession
-    path = location or session.table_location(spark, name)
+    path = location or session.new_build(spark, name)
     out = df
     if files:
         out = out.repartition(files)
