@@ -43,21 +43,24 @@ def longest_rule(host: Column, path: Column, rules: Rules) -> tuple[Column, Colu
     return rule, verdict
 
 
-def _shrunk(level: DataFrame, key: str, prior: Column) -> DataFrame:
-    """Add ``strength`` (how many pages the prior counts for), ``mean`` and ``spread`` to a level's totals.
+def _shrunk(level: DataFrame) -> DataFrame:
+    """Add ``strength``, how many pages the ``prior`` counts for, to a level's totals.
 
-    The strength follows from the variance between the level's members beyond
-    what chance gives members of their size.
-    """
-    level = level.withColumn("prior", prior)
+    It follows from the variance between the level's members beyond what chance
+    gives members of their size."""
     p = F.col("prior")
-    chance = F.sum(p * (1 - p))
-    excess = F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - p, 2)) - chance
+    excess = F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - p, 2)) - F.sum(p * (1 - p))
     fit = level.agg((F.sum(F.col("n") * p * (1 - p)) / F.greatest(excess, F.lit(1e-9))).alias("fit"))
     strength = F.greatest(F.lit(2.0), F.least(F.lit(1000.0), F.coalesce("fit", F.lit(2.0))))
-    mean = (F.col("bad") + F.col("strength") * p) / (F.col("n") + F.col("strength"))
-    level = level.join(F.broadcast(fit)).withColumn("strength", strength).withColumn("mean", mean)
-    return level.withColumn("spread", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("n") + F.col("strength") + 1))).drop("fit", "prior")
+    return level.join(F.broadcast(fit)).withColumn("strength", strength).drop("fit")
+
+
+def _below(members: DataFrame, level: DataFrame, key: str) -> DataFrame:
+    """Give members the estimate of the level above as ``prior``, without their own pages."""
+    above = level.select(key, *[F.col(c).alias(f"above_{c}") for c in ("bad", "n", "prior", "strength")])
+    bad, n = F.col("above_bad") - F.col("bad"), F.col("above_n") - F.col("n")
+    prior = (bad + F.col("above_strength") * F.col("above_prior")) / (n + F.col("above_strength"))
+    return members.join(above, key).select(*members.columns, prior.alias("prior"))
 
 
 def reputations(outcomes: DataFrame) -> DataFrame:
@@ -67,14 +70,15 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     totals = [F.sum("bad").alias("bad"), F.sum("n").alias("n")]
     hosts = (
         outcomes.where("bad is not null").groupBy("host").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
-        .withColumn("domain", last(2)).withColumn("suffix", last(1))
+        .withColumn("domain", last(2)).withColumn("suffix", last(1)).checkpoint()
     )
-    whole = hosts.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("all"))
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*totals).join(F.broadcast(whole)), "suffix", F.col("all"))
-    domains = hosts.groupBy("domain", "suffix").agg(*totals).join(suffixes.select("suffix", F.col("mean").alias("above")), "suffix")
-    domains = _shrunk(domains, "domain", F.col("above"))
-    hosts = hosts.join(domains.select("domain", F.col("mean").alias("above")), "domain")
-    return _shrunk(hosts, "host", F.col("above")).select("host", "mean", "spread")
+    whole = hosts.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("prior"))
+    suffixes = _shrunk(hosts.groupBy("suffix").agg(*totals).join(F.broadcast(whole)))
+    domains = _shrunk(_below(hosts.groupBy("domain", "suffix").agg(*totals), suffixes, "suffix")).checkpoint()
+    hosts = _shrunk(_below(hosts, domains, "domain"))
+    size = F.col("n") + F.col("strength")
+    mean = (F.col("bad") + F.col("strength") * F.col("prior")) / size
+    return hosts.select("host", mean.alias("mean"), F.sqrt(mean * (1 - mean) / (size + 1)).alias("spread"))
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: Rules = (), max_bad: float = 0.3, errors: float = 1.645, url_col: str = "url") -> DataFrame:

@@ -142,7 +142,7 @@ def fit(features: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_co
     """Train on at most ``max_rows`` labelled texts, picked by a hash of the id."""
     known = labels.select(id_col, F.col(label_col).cast("int").alias("__label")).where("__label is not null")
     rows = features.join(known, id_col).orderBy(F.xxhash64(id_col), "__label").limit(max_rows).select("features", "__label").collect()
-    return Network(np.array([r[0] for r in rows], float).reshape(len(rows), -1), np.array([r[1] for r in rows], float))
+    return Network(np.array([r[0] for r in rows], float).reshape(len(rows), 2 * SIZE + 1), np.array([r[1] for r in rows], float))
 
 
 def scored(features: DataFrame, network: Network, id_col: str = "doc_id") -> DataFrame:
