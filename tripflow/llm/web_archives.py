@@ -138,9 +138,11 @@ def to_warc(records: DataFrame) -> DataFrame:
     return records.select(F.concat(header.cast("binary"), body).alias("record"))
 
 
-def write_warc(records: DataFrame, path: str, files: int) -> None:
-    """Write ``record`` as gzip-compressed archives."""
-    text = records.select(F.col("record").cast("string")).repartition(files)
+def write_warc(records: DataFrame, path: str, files: int | None = None) -> None:
+    """Write ``record`` as gzip-compressed archives, by default one for each
+    partition that the records come in."""
+    text = records.select(F.col("record").cast("string"))
+    text = text.repartition(files) if files else text
     text.write.option("lineSep", WARC_END).option("compression", "gzip").text(path)
 
 
