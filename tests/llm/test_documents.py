@@ -6,7 +6,8 @@ long, not Latin) are among them."""
 import hashlib
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -187,27 +188,55 @@ def test_rules_cover_the_bad_rows_and_spare_the_good():
     assert quality_rules.learn(x, np.zeros(3000, bool), ["a", "b", "c"]) == []
 
 
-def test_backoff_probabilities_sum_to_one_and_scores_add_up(spark, docs, texts, empty):
-    model = backoff_model.train(docs.select("text"))
-    total = model.word_probability(model.count).sum() + model.unknown
-    assert total == pytest.approx(1)
-    words_ = np.arange(len(model.frequent))
-    for history in (0, len(words_) // 2, len(words_)):
-        seen = np.searchsorted(model.pairs, [history << 32, (history + 1) << 32])
-        pairs = slice(*seen)
-        rest = np.setdiff1d(words_, model.pairs[pairs] & 0xFFFFFFFF)
-        below = model.word_probability(model.count[rest]).sum() + model.unknown
-        assert (10 ** model.pair_log[pairs]).sum() + 10 ** model.backoff[history] * below == pytest.approx(1)
-    got = {r.doc_id: r for r in backoff_model.score(docs, model).collect()}
-    count = Counter(w for t in texts for w in [*words(t), None])
+def katz(texts):
+    """Counts, and probability by history and word, of a backoff model held in dictionaries."""
+    rows = [[*words(t), None] for t in texts]
+    count = Counter(w for r in rows for w in r)
+    pairs = Counter(p for r in rows for p in zip(["<start>", *r], r))
+    n = sum(count.values())
+    one, two = (backoff_model.discounts(Counter(c.values())) for c in (count, pairs))
+    cut = lambda c, factor: c * factor[c] if c < len(factor) else c
+    unknown = 1 - sum(cut(c, one) for c in count.values()) / (n + 1)
+    alone = lambda w: cut(count[w], one) / (n + 1) if w in count else unknown
+    after = defaultdict(dict)
+    for (h, w), c in pairs.items():
+        after[h][w] = c
+
+    @cache
+    def weight(h):
+        total = sum(after[h].values()) + 1
+        return (1 - sum(cut(c, two) for c in after[h].values()) / total) / (1 - sum(map(alone, after[h])))
+
+    def probability(h, w):
+        if h not in after:
+            return alone(w)
+        return cut(after[h][w], two) / (sum(after[h].values()) + 1) if w in after[h] else weight(h) * alone(w)
+
+    return count, probability
+
+
+@pytest.mark.parametrize("share", [1e-6, 0.002, 2.0])
+def test_backoff_scores_equal_those_of_a_model_in_dictionaries(spark, docs, texts, share):
+    """Whichever terms are sent to the tasks: all, some or none."""
+    learned = [t for i, t in enumerate(texts) if i % 3]
+    count, probability = katz(learned)
+    for history in ("<start>", words(texts[1])[0], "a", "never seen"):
+        assert sum(probability(history, w) for w in [*count, "never seen"]) == pytest.approx(1)
+    model = backoff_model.train(docs.where("doc_id % 3 != 0").select("text"), share)
     n, v = sum(count.values()), len(count)
+    assert (model.tokens, model.kinds) == (n, v)
+    got = {r.doc_id: r for r in backoff_model.score(docs, model).collect()}
+    assert len(got) == len(texts)
     for i, t in enumerate(texts):
         w = [*words(t), None]
-        assert (got[i].n_tokens, got[i].n_known) == (len(w), len(w))
+        assert (got[i].n_tokens, got[i].n_known) == (len(w), sum(x in count for x in w))
         assert got[i].base_score == pytest.approx(sum(np.log10((count[x] + 1) / (n + v + 1)) for x in w))
-        assert got[i].score < 0
-    untrained = backoff_model.score(docs, backoff_model.train(empty.select("text"))).collect()
-    assert all(r.n_known == 0 and np.isfinite(r.score) for r in untrained)
+        assert got[i].score == pytest.approx(sum(np.log10(probability(h, x)) for h, x in zip(["<start>", *w], w)))
+
+
+def test_untrained_backoff_model_knows_no_token(docs, empty):
+    rows = backoff_model.score(docs, backoff_model.train(empty.select("text"))).collect()
+    assert rows and all(r.n_known == 0 and np.isfinite(r.score) for r in rows)
 
 
 def test_network_tells_held_out_junk_from_prose(spark):

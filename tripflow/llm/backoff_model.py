@@ -1,15 +1,18 @@
 """Score texts with a Katz backoff language model.
 
-Every word of the training texts is counted; word pairs are counted between
-words that are frequent enough to matter. Low counts are discounted by
-Good-Turing, and what a history's discounts free goes to the words not seen
-after it, in proportion to their own probability, by a weight that makes each
-history's probabilities sum to one exactly.
-
-Counts are kept in tables written to shared storage. What tasks get to hold is
-bounded by frequency, not by a cap: words and pairs that make up at least
-``share`` of all tokens number at most ``1 / share``. Rarer words are looked up
-by a join. A pair below that share is scored as unseen after its history.
+Every word and every pair of neighbouring words of the training texts is
+counted. Low counts are discounted by Good-Turing, and what a history's
+discounts free goes to the words not seen after it, in proportion to their own
+probability, by a weight that makes each history's probabilities sum to one
+exactly.
+
+The backoff rule makes a text's score a plain sum: each word adds its own
+probability and its weight as a history, and each pair that training has seen
+adds what the pair changes about that. The model is therefore one table of
+such terms, ``terms``, written to shared storage, and scoring is a join with
+it. Terms that make up at least ``share`` of all tokens, at most ``2 / share``
+of them for any corpus, are also sent to every task, which keeps the frequent
+keys out of the join and changes no score.
 
 Defined cases: a NULL or empty text is one end token; all words that training
 lacks are one unknown word; without training texts every token is unknown.
@@ -18,6 +21,7 @@ lacks are one unknown word; without training texts every token is unknown.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 from tripflow.llm import blocks as B
 from tripflow.llm.staging import staged
 
-#: The share of all tokens from which words and pairs are sent to every task.
+#: The share of all tokens from which terms are sent to every task.
 SHARE = 1e-6
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
@@ -48,6 +52,24 @@ def _tokens(block: B.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner, token, before
 
 
+def _runs(*sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and its length."""
+    n = len(sorted_keys[0])
+    new = np.ones(n, bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in sorted_keys], axis=0)
+    first = np.flatnonzero(new)
+    return first, np.diff(np.r_[first, n])
+
+
+def _pair_key(before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    return (before << np.uint64(1) | before >> np.uint64(63)) ^ token
+
+
+def _pair_key_column() -> Column:
+    """The same from the columns ``before`` and ``word``."""
+    return (F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))).bitwiseXOR(F.col("word"))
+
+
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
     """Katz's factor for each count up to ``DISCOUNTED``, 1 where the counts
     of counts are too thin to give one between 0 and 1. Entry 0 is unused."""
@@ -65,135 +87,100 @@ def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
     return dict(counts.where(f"n <= {DISCOUNTED + 1}").groupBy("n").count().collect())
 
 
-class Model:
-    """Word and pair probabilities; the frequent ones as sorted arrays."""
-
-    def __init__(self, words: DataFrame, tokens: int, kinds: int, texts: int) -> None:
-        self.words, self.tokens, self.kinds, self.texts = words, tokens, kinds, texts
-        self.factor = discounts(_counts_of_counts(words))
-        freed = sum((1 - self.factor[r]) * r * n for r, n in _counts_of_counts(words).items() if r <= DISCOUNTED)
-        # One more than all tokens, so that something is left for an unknown word.
-        self.unknown = (freed + 1) / (tokens + 1)
-        frequent = words.where(F.col("n") >= SHARE * tokens).toPandas().sort_values("word")
-        self.frequent, self.count = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-        self.pairs = np.zeros(0, np.int64)
-
-    def word_probability(self, n: np.ndarray) -> np.ndarray:
-        factor = np.array(self.factor)[np.minimum(n, DISCOUNTED)]
-        return np.where(n > DISCOUNTED, n, factor * n) / (self.tokens + 1)
-
-    def word_log(self, n: Column) -> Column:
-        """The same for a column of counts, as a base-10 logarithm; count 0 is unknown."""
-        factor = F.element_at(F.array(*map(F.lit, self.factor)), F.least(n, F.lit(DISCOUNTED)).cast("int") + 1)
-        return F.log10(F.when(n == 0, self.unknown).when(n > DISCOUNTED, n / (self.tokens + 1)).otherwise(factor * n / (self.tokens + 1)))
-
-    def place(self, token: np.ndarray) -> np.ndarray:
-        """The number of each token among the frequent words, -1 if it isn't one."""
-        if not len(self.frequent):
-            return np.full(len(token), -1)
-        token = token.view(np.int64)
-        at = np.minimum(np.searchsorted(self.frequent, token), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == token, at, -1)
-
-    def pair(self, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of history and word, and their pair's key, -1 if either is not frequent."""
-        word = self.place(token)
-        history = np.where(before == BEGIN, len(self.frequent), self.place(before))
-        return history, word, np.where((history >= 0) & (word >= 0), history << 32 | word, -1)
-
-    def add_pairs(self, pairs: DataFrame) -> None:
-        """Fix pair probabilities and backoff weights from the pairs' counts."""
-        factor = np.array(discounts(_counts_of_counts(pairs)))
-        kept = pairs.where(F.col("n") >= SHARE * self.tokens).toPandas().sort_values("pair")
-        self.pairs, n = kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
-        history, word = self.pairs >> 32, self.pairs & 0xFFFFFFFF
-        seen = np.r_[self.count, self.texts]
-        probability = np.where(n > DISCOUNTED, n, factor[np.minimum(n, DISCOUNTED)] * n) / (seen[history] + 1)
-        used = np.bincount(history, probability, minlength=len(seen))
-        below = np.bincount(history, self.word_probability(self.count[word]), minlength=len(seen))
-        self.pair_log = np.log10(probability)
-        self.backoff = np.log10((1 - used) / (1 - below))
-
-
-def train(texts: DataFrame) -> Model:
-    """Count words and pairs over a table with one ``text`` column."""
+def _discounted(n: Column, factor: list[float]) -> Column:
+    return n * F.element_at(F.array(*map(F.lit, [*factor, 1.0])), F.least(n, F.lit(DISCOUNTED + 1)).cast("int") + 1)
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in B.blocks(batches, "text", COUNT_BYTES):
-            word, n = np.unique(_tokens(block)[1].view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["word", "n"])
 
-    words = staged(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    size = words.agg(F.sum("n"), F.count("*"), F.max(F.when(F.col("word") == int(END), F.col("n")))).first()
-    model = Model(words, size[0] or 0, size[1], size[2] or 0)
-    known = texts.sparkSession.sparkContext.broadcast(model_arrays(model))
+@dataclass
+class Model:
+    """``terms`` has a row for each word and pair: ``key``, ``n`` (its count),
+    ``is_word``, and ``value``, what it adds to a score beyond an unknown word."""
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = known.value
-        for block in B.blocks(batches, "text", COUNT_BYTES):
-            _, token, before = _tokens(block)
-            pair, n = np.unique(model.pair(before, token)[2], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
+    terms: DataFrame
+    tokens: int
+    kinds: int
+    #: Base-10 logarithms: an unknown word's probability and the weight of a text's start.
+    unknown: float
+    start: float
+    share: float
 
-    pairs = texts.mapInArrow(count_pairs, "pair long, n long").where("pair >= 0").groupBy("pair").agg(F.sum("n").alias("n"))
-    model.add_pairs(staged(pairs))
-    return model
 
+def train(texts: DataFrame, share: float = SHARE) -> Model:
+    """Count words and pairs over a table with one ``text`` column."""
 
-def model_arrays(model: Model) -> Model:
-    """The model without its tables, to send to tasks."""
-    out = object.__new__(Model)
-    out.__dict__ = {k: v for k, v in model.__dict__.items() if k != "words"}
-    return out
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in B.blocks(batches, "text", COUNT_BYTES):
+            _, token, before = _tokens(block)
+            order = np.lexsort((token, before))
+            token, before = token[order], before[order]
+            first, n = _runs(before, token)
+            yield pa.RecordBatch.from_arrays([pa.array(before[first].view(np.int64)), pa.array(token[first].view(np.int64)), pa.array(n)], names=["before", "word", "n"])
+
+    pairs = staged(texts.mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n")))
+    words = staged(pairs.groupBy("word").agg(F.sum("n").alias("n")))
+    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    seen = _counts_of_counts(words)
+    factor, pair_factor = discounts(seen), discounts(_counts_of_counts(pairs))
+    freed = sum((1 - factor[r]) * r * n for r, n in seen.items() if r <= DISCOUNTED)
+    # One more than all tokens, so that something is left for an unknown word.
+    unknown = float(np.log10((freed + 1) / (tokens + 1)))
+
+    words = words.withColumn("alone", _discounted(F.col("n"), factor) / (tokens + 1))
+    pairs = pairs.withColumn("mass", _discounted(F.col("n"), pair_factor)).join(words.select("word", "alone"), "word")
+    left = (1 - F.sum("mass") / (F.sum("n") + 1)) / (1 - F.sum("alone"))
+    histories = staged(pairs.groupBy("before").agg((F.sum("n") + 1).alias("total"), F.log10(left).alias("weight")))
+    start = histories.where(F.col("before") == int(BEGIN)).select("weight").first()
+
+    own = words.join(histories, F.col("word") == F.col("before"), "left")
+    own = own.select(F.col("word").alias("key"), "n", F.lit(True).alias("is_word"), (F.log10("alone") + F.coalesce("weight", F.lit(0.0)) - unknown).alias("value"))
+    change = F.log10(F.col("mass") / F.col("total")) - F.col("weight") - F.log10("alone")
+    both = pairs.join(histories, "before").select(_pair_key_column().alias("key"), "n", F.lit(False).alias("is_word"), change.alias("value"))
+    return Model(staged(own.union(both)), tokens, kinds, unknown, start[0] if start else 0.0, share)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per text: the columns ``keep``, ``n_tokens``, ``n_known``,
     ``base_score`` (every word by its count plus one) and ``score``, both sums
     of base-10 logarithms."""
-    known = docs.sparkSession.sparkContext.broadcast(model_arrays(model))
-    total = model.tokens + model.kinds + 1
+    frequent = F.col("n") >= model.share * model.tokens
+    count = F.when(F.col("is_word"), F.col("n")).otherwise(0)
+    terms = model.terms.select("key", count.alias("count"), "value", frequent.alias("frequent"))
+    sent = terms.where("frequent").drop("frequent").toPandas().sort_values("key")
+    table = docs.sparkSession.sparkContext.broadcast([sent[c].to_numpy() for c in sent])
+    unknown, start, size = model.unknown, model.start, float(np.log10(model.tokens + model.kinds + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = known.value
-        names = ["row", "word", "n", "keep", "base", "score"]
+        keys, counts, values = table.value
         for block in B.blocks(batches, "text"):
             owner, token, before = _tokens(block)
-            history, word, pair = m.pair(before, token)
-            at = np.minimum(np.searchsorted(m.pairs, pair), max(len(m.pairs) - 1, 0))
-            seen = m.pairs[at] == pair if len(m.pairs) else np.zeros(len(pair), bool)
-            frequent = word >= 0
-            n = m.count[word] if len(m.count) else np.zeros(len(word), np.int64)
-            alone = np.where(frequent, np.log10(np.maximum(m.word_probability(n), 1e-300)), 0)
-            score = np.where(history >= 0, m.backoff[history], 0) + alone
-            score[seen] = m.pair_log[at[seen]]
-            base = np.where(frequent, np.log10(n + 1), 0)
-            add = lambda values: pa.array(np.bincount(owner, values, minlength=len(block.first)))
-            none = len(block.first)
+            texts = len(block.first)
+            tokens = block.count(owner)
+            owner, key = np.r_[owner, owner], np.r_[token, _pair_key(before, token)].view(np.int64)
+            at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
+            found = keys[at] == key if len(keys) else np.zeros(len(key), bool)
+            at, whose = at[found], owner[found]
+            add = lambda each: np.bincount(whose, each, minlength=texts)
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("row"), pa.nulls(none, pa.int64()), pa.array(block.count(owner)), block.rows.column("keep"), add(base), add(score)], names=names)
-            rare = np.flatnonzero(~frequent)
-            order = rare[np.lexsort((token[rare], owner[rare]))]
-            o, t = owner[order], token[order]
-            first = np.flatnonzero(np.r_[len(o) > 0, (o[1:] != o[:-1]) | (t[1:] != t[:-1])])
-            zero = pa.nulls(len(first), pa.float64())
-            yield pa.RecordBatch.from_arrays(
-                [block.rows.column("row").take(pa.array(o[first])), pa.array(t[first].view(np.int64)), pa.array(np.diff(np.r_[first, len(o)])),
-                 pa.nulls(len(first), block.rows.schema.field("keep").type), zero, zero], names=names)
-
+                [block.rows.column("row"), pa.nulls(texts, pa.int64()), pa.array(tokens), block.rows.column("keep"),
+                 pa.array(add(counts[at] > 0).astype(np.int64)), pa.array(add(np.log10(counts[at] + 1)) - tokens * size),
+                 pa.array(add(values[at]) + tokens * unknown + start)], names=names)
+            owner, key = owner[~found], key[~found]
+            order = np.lexsort((key, owner))
+            owner, key = owner[order], key[order]
+            first, n = _runs(owner, key)
+            none = [pa.nulls(len(first), t) for t in (block.rows.schema.field("keep").type, pa.int64(), pa.float64(), pa.float64())]
+            yield pa.RecordBatch.from_arrays([block.rows.column("row").take(pa.array(owner[first])), pa.array(key[first]), pa.array(n), *none], names=names)
+
+    names = ["row", "key", "n", "keep", "known", "base", "score"]
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("keep"), F.col(text_col).alias("text"))
     kind = source.schema["keep"].dataType.simpleString()
-    parts = staged(source.mapInArrow(run, f"row long, word long, n long, keep {kind}, base double, score double"))
+    parts = staged(source.mapInArrow(run, f"row long, key long, n long, keep {kind}, known long, base double, score double"))
 
-    count = F.coalesce(F.col("count"), F.lit(0))
-    rare = parts.where("word is not null").select("row", "word", "n").join(model.words.withColumnRenamed("n", "count"), "word", "left")
-    rare = rare.groupBy("row").agg(
-        F.sum(F.col("n") * F.log10(count + 1)).alias("rare_base"), F.sum(F.col("n") * model.word_log(count)).alias("rare_score"),
-        F.sum(F.when(count == 0, F.col("n"))).alias("unknown"),
+    rare = parts.where("key is not null").select("row", "key", "n").join(terms.where("not frequent"), "key").groupBy("row").agg(
+        F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("more_known"),
+        F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("more_base"), F.sum(F.col("n") * F.col("value")).alias("more_score"),
     )
-    zero = lambda name: F.coalesce(F.col(name), F.lit(0))
-    return parts.where("word is null").join(rare, "row", "left").select(
-        "keep.*", F.col("n").alias("n_tokens"), (F.col("n") - zero("unknown")).alias("n_known"),
-        (F.col("base") + zero("rare_base") - F.col("n") * float(np.log10(total))).alias("base_score"),
-        (F.col("score") + zero("rare_score")).alias("score"),
+    total = lambda name: F.col(name) + F.coalesce(F.col(f"more_{name}"), F.lit(0))
+    return parts.where("key is null").join(rare, "row", "left").select(
+        "keep.*", F.col("n").alias("n_tokens"), total("known").alias("n_known"), total("base").alias("base_score"), total("score").alias("score")
     )
