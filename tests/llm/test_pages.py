@@ -1,6 +1,7 @@
 """URL verdicts, web archives and preference pairs on made-up rows."""
 
 import gzip
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -53,6 +54,12 @@ def test_arc_archives_become_warc(spark, tmp_path):
     assert first["warc-payload-digest"] == "sha1:" + web_archives.digest_of(b"same")
 
 
+def test_record_names_are_version_5_uuids(spark):
+    names = ["", "http://x.org/ été", *map(str, range(40))]
+    got = spark.createDataFrame([(n,) for n in names], "name string").select("name", web_archives.name_uuid(F.col("name")).alias("id")).collect()
+    assert all(r.id == str(uuid.uuid5(uuid.NAMESPACE_URL, r.name)) for r in got)
+
+
 def test_preference_pairs_share_their_prompt(spark):
     turn = lambda role, text: {"role": role, "text": text}
     ask, good, poor = turn("user", "Q?"), turn("assistant", "yes"), turn("assistant", None)

@@ -26,7 +26,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Header fields by the version number in the second line of an ARC file.
@@ -113,11 +113,18 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
 
 
+def name_uuid(name: Column) -> Column:
+    """The version 5 UUID of a name in the URL namespace."""
+    h = F.sha1(F.concat(F.lit(uuid.NAMESPACE_URL.bytes), name.cast("binary")))
+    variant = F.translate(h.substr(17, 1), "0123456789abcdef", "89ab" * 4)
+    return F.concat(h.substr(1, 8), F.lit("-"), h.substr(9, 4), F.lit("-5"), h.substr(14, 3), F.lit("-"), variant, h.substr(18, 3), F.lit("-"), h.substr(21, 12))
+
+
 def to_warc(records: DataFrame) -> DataFrame:
     """The text of each record as WARC: ``record``, with the header fields of
     the archived page kept in its block."""
-    name = F.udf(lambda *parts: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(p or '' for p in parts))}>", "string", useArrow=True)
-    records = records.withColumn("id", name("url", "date", "headers", "digest"))
+    parts = [F.coalesce(c, F.lit("")) for c in ("url", "date", "headers", "digest")]
+    records = records.withColumn("id", F.concat(F.lit("<urn:uuid:"), name_uuid(F.concat_ws(" ", *parts)), F.lit(">")))
     order = F.struct(F.coalesce(F.regexp_extract("headers", r"(?im)^X-Sequence: *([0-9]{1,18})\r?$", 1).try_cast("long"), F.lit(-1)).alias("sequence"), "date", "id")
     latest = records.groupBy("digest").agg(F.max(order)["id"].alias("response"))
     records = records.join(latest, "digest")
