@@ -29,6 +29,7 @@ everything; a document that repeats as a row counts as another place.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -207,18 +208,38 @@ def _cut(block: B.Block, length: int, seen: set) -> pa.RecordBatch:
     rows = pa.array(of)
     return pa.RecordBatch.from_arrays(
         [block.rows.column("row").take(rows), pa.array(key.view(np.int64)),
-         pa.array(kind.view(np.int64)), pa.array(start), pa.array(count), pa.array(cuts, pa.binary())],
-        names=["row", "anchor", "kind", "start", "starts", "cut"],
+         pa.array(kind.view(np.int64)), pa.array(_pack(start, distance, count)), pa.array(cuts, pa.binary())],
+        names=["row", "anchor", "kind", "place", "cut"],
     )
 
 
+def _may_repeat(cuts: list[bytes], ahead: np.ndarray, times: np.ndarray, length: int) -> np.ndarray:
+    """Which cuts can hold a repeat at all, so that the rest need no transform.
+
+    A string of ``length`` bytes reaches at least ``half`` bytes beyond its
+    anchor on one side. So a cut that comes once and agrees with no other one
+    that far on either side has no string in common with any.
+    """
+    half = (length - ANCHOR_BYTES) // 2
+    places = ahead.tolist()
+    before = [c[a - half : a + ANCHOR_BYTES] if a >= half else None for c, a in zip(cuts, places)]
+    after = [c[a : a + ANCHOR_BYTES + half] for c, a in zip(cuts, places)]
+    seen_before, seen_after = Counter(before), Counter(after)
+    shared = [(b is not None and seen_before[b] > 1) or seen_after[a] > 1 for b, a in zip(before, after)]
+    return np.array(shared, bool) | (times > 1)
+
+
 def _mark(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by anchor; all cuts of an anchor are transformed together."""
     held: list[pa.RecordBatch] = []
     size = 0
 
     def flags(rows: pa.Table) -> pa.Table:
-        starts = rows["starts"].to_numpy()
+        may = _may_repeat(rows["cut"].to_pylist(), rows["run"].to_numpy() >> 16, rows["times"].to_numpy(), length)
+        rows = rows.filter(pa.array(may))
+        if not rows.num_rows:
+            return pa.table({"anchor": rows["anchor"], "kind": rows["kind"], "hits": pa.array([], pa.binary())})
+        starts = rows["run"].to_numpy() & 0xFFFF
         hit = repeated_starts(rows["cut"].to_pylist(), starts, rows["times"].to_numpy(), length)
         ends = np.cumsum(starts)
         bits = [np.packbits(hit[e - s : e]).tobytes() for s, e in zip(starts, ends)]
@@ -301,11 +322,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     cuts = staged(
         texts.select("row", "text").join(wanted, "row")
-        .mapInArrow(cut, "row long, anchor long, kind long, start long, starts long, cut binary")
+        .mapInArrow(cut, "row long, anchor long, kind long, place long, cut binary")
     )
-    kinds = cuts.groupBy("anchor", "kind").agg(F.max("cut").alias("cut"), F.max("starts").alias("starts"), F.count("*").alias("times"))
+    run = F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))  # the same for equal cuts
+    kinds = cuts.groupBy("anchor", "kind").agg(F.max("cut").alias("cut"), F.max(run).alias("run"), F.count("*").alias("times"))
     marked = kinds.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda b: _mark(b, length), "anchor long, kind long, hits binary")
-    hits = cuts.select("row", "anchor", "kind", "start").join(marked, ["anchor", "kind"])
+    hits = cuts.select("row", "anchor", "kind", F.shiftright("place", 32).alias("start")).join(marked, ["anchor", "kind"])
     hits = hits.groupBy("row").agg(F.collect_set(F.struct("start", "hits")).alias("hits"))
 
     source = texts.join(hits, "row", "left").select("original", "text", "hits")
