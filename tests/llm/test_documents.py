@@ -86,11 +86,12 @@ def test_large_nodes_branch_and_then_link(spark):
     assert linked == {(i, i + 1) for i in range(99)}
 
 
-def test_repeated_passages(docs, texts, empty):
+@pytest.mark.parametrize("frequent", [2, repeats.FREQUENT])
+def test_repeated_passages(docs, texts, empty, frequent):
     raw, seen, length = [(t or "").encode() for t in texts], Counter(), 200
     for b in raw:
         seen.update(b[i : i + length] for i in range(len(b) - length + 1))
-    got = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    got = {r.doc_id: r for r in repeats.remove_repeats(docs, frequent=frequent).collect()}
     for i, b in enumerate(raw):
         gone = np.zeros(len(b), bool)
         for k in range(len(b) - length + 1):

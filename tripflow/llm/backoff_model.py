@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm import blocks as B
-from tripflow.llm.staging import staged
+from tripflow.llm.staging import looked_up, staged
 
 #: The share of all tokens from which terms are sent to every task.
 SHARE = 1e-6
@@ -91,14 +91,6 @@ def _discounted(n: Column, factor: list[float]) -> Column:
     return n * F.element_at(F.array(*map(F.lit, [*factor, 1.0])), F.least(n, F.lit(DISCOUNTED + 1)).cast("int") + 1)
 
 
-def _looked_up(rows: DataFrame, key: str, table: DataFrame, frequent: Column) -> DataFrame:
-    """``rows`` joined to ``table``, whose frequent keys are few and sent to
-    every task; only rows with a rare key are shuffled, so no key is hot."""
-    sent = F.broadcast(table.where(frequent))
-    rare = rows.join(sent, key, "left_anti").join(table.where(~frequent), key)
-    return rows.join(sent, key).unionByName(rare)
-
-
 @dataclass
 class Model:
     """``terms`` has a row for each word and pair: ``key``, ``n`` (its count),
@@ -136,7 +128,7 @@ def train(texts: DataFrame, share: float = SHARE) -> Model:
     words = words.withColumn("alone", _discounted(F.col("n"), factor) / (tokens + 1))
     pairs = pairs.withColumn("mass", _discounted(F.col("n"), pair_factor))
     often = F.col("times") >= share * tokens
-    pairs = _looked_up(pairs, "word", words.select("word", "alone", F.col("n").alias("times")), often).drop("times")
+    pairs = looked_up(pairs, "word", words.select("word", "alone", F.col("n").alias("times")), often).drop("times")
     left = (1 - F.sum("mass") / (F.sum("n") + 1)) / (1 - F.sum("alone"))
     histories = staged(pairs.groupBy("before").agg((F.sum("n") + 1).alias("total"), F.log10(left).alias("weight")))
     start = histories.where(F.col("before") == int(BEGIN)).select("weight").first()
@@ -144,7 +136,7 @@ def train(texts: DataFrame, share: float = SHARE) -> Model:
     own = words.join(histories, F.col("word") == F.col("before"), "left")
     own = own.select(F.col("word").alias("key"), "n", F.lit(True).alias("is_word"), (F.log10("alone") + F.coalesce("weight", F.lit(0.0)) - unknown).alias("value"))
     change = F.log10(F.col("mass") / F.col("total")) - F.col("weight") - F.log10("alone")
-    both = _looked_up(pairs, "before", histories, F.col("total") > share * tokens).select(_pair_key_column().alias("key"), "n", F.lit(False).alias("is_word"), change.alias("value"))
+    both = looked_up(pairs, "before", histories, F.col("total") > share * tokens).select(_pair_key_column().alias("key"), "n", F.lit(False).alias("is_word"), change.alias("value"))
     return Model(staged(own.union(both)), tokens, kinds, unknown, start[0] if start else 0.0, share)
 
 

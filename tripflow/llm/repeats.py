@@ -19,9 +19,9 @@ anchor and no repeat is torn apart:
 3. each task transforms its anchors' cuts, a few megabytes at a time;
 4. the repeated starts go back to their documents.
 
-An anchor that occurs very often is split further by the distance from the
-anchor and the bytes that all starts of a distance range share, down to single
-starts, which bounds what one task holds.
+The distinct cuts of an anchor that occurs very often are split further by the
+distance from the anchor and the bytes that all starts of a distance range
+share, down to single starts, which bounds what one task holds.
 
 Defined cases: a NULL text is empty; texts shorter than ``length`` bytes keep
 everything; a document that repeats as a row counts as another place.
@@ -34,12 +34,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm import blocks as B
-from tripflow.llm.staging import staged
+from tripflow.llm.staging import looked_up, staged
 
 #: Bytes of the substrings that anchors are chosen from.
 ANCHOR_BYTES = 24
@@ -47,8 +48,10 @@ ANCHOR_BYTES = 24
 PIECE = 1 << 17
 #: Occurrences above which an anchor's starts are dealt out more finely.
 FREQUENT = 2_000
-#: Bytes that are transformed together.
-TRANSFORM_BYTES = 3 << 19
+#: The share of all anchors' occurrences from which an anchor is sent to every task.
+SHARE = 1e-5
+#: Bytes that are transformed together; the arrays of so short a text fit in a core's cache.
+TRANSFORM_BYTES = 1 << 18
 #: Cuts that a task remembers having sent.
 REMEMBERED = 200_000
 
@@ -88,22 +91,36 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndar
     back[np.argsort(transform, kind="stable")] = np.arange(n)
     common = np.full(n + 1, length, np.int32)
     common[[0, n]] = 0
-    low, high = np.array([0], np.int32), np.array([n], np.int32)
+    # Runs of one byte in the transform: neighbours in a run stay neighbours when extended.
+    change = np.r_[True, transform[1:] != transform[:-1]]
+    run = np.cumsum(change, dtype=np.int32) - np.int32(1)
+    run_first = np.flatnonzero(change).astype(np.int32)
+    run_last = np.r_[run_first[1:], np.int32(n)] - np.int32(1)
     source = np.empty(n, np.int32)
+    low, high = np.array([0], np.int32), np.array([n], np.int32)
     for value in range(length):
-        size = high - low
-        owner = np.repeat(np.arange(len(low), dtype=np.int32), size)
-        shift = low - np.cumsum(size, dtype=np.int32) + size
-        target = back[np.arange(len(owner), dtype=np.int32) + np.repeat(shift, size)]
-        source[target] = owner
-        target.sort()
-        # Runs of neighbours that come from one interval and begin with one byte.
-        owner, byte = source[target], head[target]
-        new = np.r_[True, (target[1:] != target[:-1] + 1) | (owner[1:] != owner[:-1]) | (byte[1:] != byte[:-1])]
-        first = np.flatnonzero(new)
-        low, high = target[first], target[np.r_[first[1:], len(target)] - 1] + 1
-        unseen = common[high] == length
-        low, high = low[unseen], high[unseen]
+        runs = run[low], run[high - 1]
+        mixed = np.flatnonzero(runs[0] != runs[1])
+        start = back[low]
+        stop = start + (high - low)
+        if len(mixed):
+            # One extension for each byte that comes before the interval, in pieces of a run each.
+            size = runs[1][mixed] - runs[0][mixed] + 1
+            owner = np.repeat(mixed, size)
+            piece = np.arange(len(owner)) + np.repeat(runs[0][mixed] - np.cumsum(size) + size, size)
+            first = back[np.maximum(run_first[piece], low[owner])]
+            last = back[np.minimum(run_last[piece], high[owner] - 1)]
+            source[first] = np.arange(len(first))
+            first.sort()
+            piece = source[first]
+            owner, last = owner[piece], last[piece]
+            byte = head[first]
+            new = np.flatnonzero(np.r_[True, (first[1:] != last[:-1] + 1) | (owner[1:] != owner[:-1]) | (byte[1:] != byte[:-1])])
+            single = runs[0] == runs[1]
+            start = np.r_[start[single], first[new]]
+            stop = np.r_[stop[single], last[np.r_[new[1:], len(last)] - 1] + 1]
+        unseen = common[stop] == length
+        low, high = start[unseen], stop[unseen]
         common[high] = value
         if not len(low):
             break
@@ -167,10 +184,10 @@ def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return place >> 32, (place >> 16) & 0xFFFF, place & 0xFFFF
 
 
-def _split(start, distance, count, frequency, length):
+def _split(start, distance, count, frequency, length, frequent=FREQUENT):
     """Cut runs of frequent anchors at fixed distances from the anchor."""
     window = length - ANCHOR_BYTES + 1
-    parts = np.minimum(2 ** np.ceil(np.log2(np.maximum(frequency / FREQUENT, 1))), window).astype(np.int64)
+    parts = np.minimum(2 ** np.ceil(np.log2(np.maximum(frequency / frequent, 1))), window).astype(np.int64)
     step = -(-window // parts)
     low, high = (distance - count + 1) // step, distance // step
     n = high - low + 1
@@ -184,32 +201,48 @@ def _split(start, distance, count, frequency, length):
     return row, place - top, top, top - bottom + 1, k, core, parts[row] > 1
 
 
-def _cut(block: B.Block, length: int, seen: set) -> pa.RecordBatch:
-    """The text around each listed anchor; a cut in ``seen`` comes without its bytes."""
-    lists = [block.rows.column(c) for c in ("anchor", "place", "frequency")]
-    of = np.repeat(np.arange(len(block.first)), np.diff(lists[0].offsets.to_numpy()))
-    anchor, place, frequency = (x.flatten().to_numpy() for x in lists)
-    row, start, distance, count, part, core, split = _split(*_unpack(place), frequency, length)
-    of, raw = of[row], memoryview(block.buf)
-    base = block.first[of]
-    key = anchor[row].view(np.uint64)
-    if split.any():
-        low, high = (base + core[0])[split], (base + core[1])[split]
-        shared = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(low.tolist(), high.tolist())], np.uint64)
-        key = key.copy()
-        key[split] = B.mix(key[split] + B.mix(shared + part[split].astype(np.uint64)))
-    low = base + start
-    high = low + count + length - 1
+def _take(raw: memoryview, key: list[int], low: np.ndarray, high: np.ndarray, seen: set) -> tuple[pa.Array, pa.Array]:
+    """Digest and bytes of each cut; one whose key and digest are in ``seen`` comes without its bytes."""
     kind, cuts = np.empty(len(key), np.uint64), []
-    for i, (k, a, b) in enumerate(zip(key.tolist(), low.tolist(), high.tolist())):
+    for i, (k, a, b) in enumerate(zip(key, low.tolist(), high.tolist())):
         kind[i] = digest = xxhash.xxh3_64_intdigest(raw[a:b])
         cuts.append(None if (k, digest) in seen else bytes(raw[a:b]))
         seen.add((k, digest))
-    rows = pa.array(of)
+    if len(seen) > REMEMBERED:
+        seen.clear()
+    return pa.array(kind.view(np.int64)), pa.array(cuts, pa.binary())
+
+
+def _cut(block: B.Block, length: int, seen: set) -> pa.RecordBatch:
+    """The text around each listed anchor."""
+    lists = [block.rows.column(c) for c in ("anchor", "place", "frequency")]
+    of = np.repeat(np.arange(len(block.first)), np.diff(lists[0].offsets.to_numpy()))
+    anchor, place, frequency = (x.flatten() for x in lists)
+    start, _, count = _unpack(place.to_numpy())
+    low = block.first[of] + start
+    kind, cuts = _take(memoryview(block.buf), anchor.to_pylist(), low, low + count + length - 1, seen)
     return pa.RecordBatch.from_arrays(
-        [block.rows.column("row").take(rows), pa.array(key.view(np.int64)),
-         pa.array(kind.view(np.int64)), pa.array(_pack(start, distance, count)), pa.array(cuts, pa.binary())],
-        names=["row", "anchor", "kind", "place", "cut"],
+        [block.rows.column("row").take(pa.array(of)), anchor, frequency, kind, place, cuts],
+        names=["row", "anchor", "frequency", "kind", "place", "cut"],
+    )
+
+
+def _pieces(rows: pa.RecordBatch, length: int, frequent: int, seen: set) -> pa.RecordBatch:
+    """The cuts of frequent anchors in pieces, each under a key that equal strings share."""
+    texts = rows.column("cut").to_pylist()
+    base = np.cumsum([0, *map(len, texts)])[:-1]
+    raw = memoryview(b"".join(texts))
+    _, distance, count = _unpack(rows.column("run").to_numpy())
+    row, start, distance, count, part, core, _ = _split(np.zeros_like(count), distance, count, rows.column("frequency").to_numpy(), length, frequent)
+    low, high = base[row] + core[0], base[row] + core[1]
+    shared = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(low.tolist(), high.tolist())], np.uint64)
+    key = B.mix(rows.column("anchor").to_numpy()[row].view(np.uint64) + B.mix(shared + part.astype(np.uint64))).view(np.int64)
+    low = base[row] + start
+    kind, cuts = _take(raw, key.tolist(), low, low + count + length - 1, seen)
+    whole = rows.select(["anchor", "kind", "times"]).take(pa.array(row))
+    return pa.RecordBatch.from_arrays(
+        [*whole.columns, pa.array(key), kind, pa.array(start), pa.array(_pack(np.zeros_like(start), distance, count)), cuts],
+        names=["anchor", "kind", "times", "part", "piece", "ahead", "run", "cut"],
     )
 
 
@@ -238,13 +271,13 @@ def _mark(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         may = _may_repeat(rows["cut"].to_pylist(), rows["run"].to_numpy() >> 16, rows["times"].to_numpy(), length)
         rows = rows.filter(pa.array(may))
         if not rows.num_rows:
-            return pa.table({"anchor": rows["anchor"], "kind": rows["kind"], "hits": pa.array([], pa.binary())})
+            return rows.select(["anchor", "kind", "times"]).append_column("hits", pa.array([], pa.binary()))
         starts = rows["run"].to_numpy() & 0xFFFF
         hit = repeated_starts(rows["cut"].to_pylist(), starts, rows["times"].to_numpy(), length)
         ends = np.cumsum(starts)
         bits = [np.packbits(hit[e - s : e]).tobytes() for s, e in zip(starts, ends)]
         some = pa.array(np.add.reduceat(hit, ends - starts) > 0)
-        return pa.table({"anchor": rows["anchor"], "kind": rows["kind"], "hits": pa.array(bits, pa.binary())}).filter(some)
+        return rows.select(["anchor", "kind", "times"]).append_column("hits", pa.array(bits, pa.binary())).filter(some)
 
     for batch in batches:
         for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
@@ -262,30 +295,44 @@ def _mark(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         yield from flags(pa.Table.from_batches(held).combine_chunks()).to_batches()
 
 
+def _hit_places(lists: pa.ListArray, first: np.ndarray) -> np.ndarray:
+    """Byte positions, in the block, of the starts that are marked in each row's ``hits``."""
+    runs = lists.flatten()
+    if not len(runs):
+        return np.zeros(0, np.int64)
+    each = lambda x: pc.fill_null(pc.list_value_length(x), 0).to_numpy(zero_copy_only=False)
+    start, pieces = runs.flatten()
+    base = np.repeat(first, each(lists)) + start.to_numpy()
+    ahead, hits = pieces.flatten().flatten()
+    base = np.repeat(base, each(pieces)) + ahead.to_numpy()
+    bits = 8 * pc.binary_length(hits).to_numpy().astype(np.int64)
+    marked = np.flatnonzero(np.unpackbits(np.frombuffer(b"".join(hits.to_pylist()), np.uint8)))
+    ends = np.cumsum(bits)
+    return marked + (base - ends + bits)[np.searchsorted(ends, marked, side="right")]
+
+
 def _remove(block: B.Block, length: int) -> list[pa.Array]:
-    kept, removed, runs = [], [], []
-    for i, hits in enumerate(block.rows.column("hits").to_pylist()):
-        text = block.buf[block.first[i] : block.last[i]]
-        if not hits:
-            kept.append(text.tobytes())
-            removed.append(0)
-            runs.append(0)
-            continue
-        edge = np.zeros(len(text) + 1, np.int32)
-        for h in hits:
-            at = h["start"] + np.flatnonzero(np.unpackbits(np.frombuffer(h["hits"], np.uint8)))
-            edge[at] += 1
-            edge[at + length] -= 1
-        gone = np.cumsum(edge[:-1]) > 0
-        kept.append(text[~gone].tobytes())
-        removed.append(int(gone.sum()))
-        runs.append(int((np.diff(np.r_[0, gone.view(np.int8)]) == 1).sum()))
-    return [pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
-
-
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+    """Removed bytes, removed runs and remaining bytes of each text."""
+    size = len(block.buf)
+    edge = np.zeros(size + 1, np.int8)
+    edge[_hit_places(block.rows.column("hits"), block.first)] = 1
+    begun = np.cumsum(edge, dtype=np.int64)
+    gone = begun[:size].copy()
+    gone[length:] -= begun[: max(size - length, 0)]
+    gone = gone > 0  # never the line feed between texts
+    opens = gone & ~np.r_[False, gone[:-1]][:size]
+    within = lambda flags: (lambda total: total[block.last] - total[block.first])(np.r_[0, np.cumsum(flags)])
+    removed, stay = within(gone), ~gone
+    stay[block.last[:-1]] = False
+    offsets = np.r_[0, np.cumsum(block.last - block.first - removed)].astype(np.int32)
+    kept = pa.Array.from_buffers(pa.binary(), len(removed), [None, pa.py_buffer(offsets), pa.py_buffer(block.buf[stay])])
+    return [pa.array(removed, pa.int64()), pa.array(within(opens), pa.int64()), kept]
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, frequent: int = FREQUENT) -> DataFrame:
     """One row per document: ``id_col`` (of any type), ``n_bytes``, ``n_removed``, ``n_spans``
-    (maximal removed runs) and ``kept``, the bytes that are left."""
+    (maximal removed runs) and ``kept``, the bytes that are left. Anchors with more than
+    ``frequent`` occurrences are split, which changes no result."""
     # Id and text together tell rows apart that share an id.
     texts = docs.select(
         F.col(id_col).alias("original"), F.xxhash64(id_col, text_col).alias("row"),
@@ -307,9 +354,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             )
 
     found = staged(texts.select("row", "text").mapInArrow(find, "anchor long, row long, place long"))
-    common = found.groupBy("anchor").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    many = SHARE * found.count()
+    common = staged(found.groupBy("anchor").agg(F.count("*").alias("frequency")).where("frequency > 1"))
     wanted = (
-        found.join(common, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "place", "frequency")).alias("a"))
+        looked_up(found, "anchor", common, F.col("frequency") > many)
+        .groupBy("row").agg(F.collect_set(F.struct("anchor", "place", "frequency")).alias("a"))
         .select("row", "a.anchor", "a.place", "a.frequency")
     )
 
@@ -317,17 +366,38 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         seen: set = set()
         for block in B.blocks(batches, "text"):
             yield _cut(block, length, seen)
-            if len(seen) > REMEMBERED:
-                seen.clear()
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set = set()
+        for batch in batches:
+            for i in range(0, batch.num_rows, 1024):
+                yield _pieces(batch.slice(i, 1024), length, frequent, seen)
 
     cuts = staged(
         texts.select("row", "text").join(wanted, "row")
-        .mapInArrow(cut, "row long, anchor long, kind long, place long, cut binary")
+        .mapInArrow(cut, "row long, anchor long, frequency long, kind long, place long, cut binary")
+    )
+    columns = F.max("cut").alias("cut"), F.max("run").alias("run")
+    often = F.col("frequency") > frequent
+    runs = cuts.withColumn("run", F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)))  # the same for equal cuts
+    pieces = staged(
+        runs.where(often).groupBy("anchor", "kind", "frequency").agg(*columns, F.count("*").alias("times"))
+        .mapInArrow(split, "anchor long, kind long, times long, part long, piece long, ahead long, run long, cut binary")
+    )
+    parts = pieces.groupBy(F.col("part").alias("anchor"), F.col("piece").alias("kind")).agg(*columns, F.sum("times").alias("times"))
+    # Other anchors have few cuts, so these go to the anchor's task at once and are counted there.
+    kinds = runs.where(~often).repartition("anchor").groupBy("anchor", "kind").agg(*columns, F.count("*").alias("times"))
+    marked = staged(
+        kinds.unionByName(parts.repartition("anchor")).sortWithinPartitions("anchor")
+        .mapInArrow(lambda b: _mark(b, length), "anchor long, kind long, times long, hits binary")
     )
-    run = F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))  # the same for equal cuts
-    kinds = cuts.groupBy("anchor", "kind").agg(F.max("cut").alias("cut"), F.max(run).alias("run"), F.count("*").alias("times"))
-    marked = kinds.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda b: _mark(b, length), "anchor long, kind long, hits binary")
-    hits = cuts.select("row", "anchor", "kind", F.shiftright("place", 32).alias("start")).join(marked, ["anchor", "kind"])
+    # One row per distinct cut, so that the join below returns at most one row per cut.
+    of_pieces = pieces.select("anchor", "kind", "times", "part", "piece", "ahead").join(
+        marked.select(F.col("anchor").alias("part"), F.col("kind").alias("piece"), "hits"), ["part", "piece"])
+    of_cuts = marked.withColumn("ahead", F.lit(0).cast("long")).unionByName(of_pieces.drop("part", "piece"))
+    of_cuts = staged(of_cuts.groupBy("anchor", "kind").agg(F.max("times").alias("times"), F.collect_list(F.struct("ahead", "hits")).alias("hits")))
+    places = cuts.select("row", "anchor", "kind", F.shiftright("place", 32).alias("start"))
+    hits = looked_up(places, ["anchor", "kind"], of_cuts, F.col("times") > many)
     hits = hits.groupBy("row").agg(F.collect_set(F.struct("start", "hits")).alias("hits"))
 
     source = texts.join(hits, "row", "left").select("original", "text", "hits")

@@ -1,10 +1,11 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder, and joins with them."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def staged(df: DataFrame) -> DataFrame:
@@ -16,3 +17,11 @@ def staged(df: DataFrame) -> DataFrame:
     path = f"{df.sparkSession.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def looked_up(rows: DataFrame, key: str | list[str], table: DataFrame, frequent: Column) -> DataFrame:
+    """``rows`` joined to ``table``, whose frequent keys are few and sent to
+    every task; only rows with a rare key are shuffled, so no key is hot."""
+    sent = F.broadcast(table.where(frequent))
+    rare = rows.join(sent, key, "left_anti").join(table.where(~frequent), key)
+    return rows.join(sent, key).unionByName(rare)
