@@ -189,41 +189,45 @@ def test_rules_cover_the_bad_rows_and_spare_the_good():
     assert quality_rules.learn(x, np.zeros(3000, bool), ["a", "b", "c"]) == []
 
 
-def katz(texts):
-    """Counts, and probability by history and word, of a backoff model held in dictionaries."""
-    rows = [[*words(t), None] for t in texts]
-    count = Counter(w for r in rows for w in r)
-    pairs = Counter(p for r in rows for p in zip(["<start>", *r], r))
-    n = sum(count.values())
-    one, two = (backoff_model.discounts(Counter(c.values())) for c in (count, pairs))
+def katz(texts, order):
+    """Word counts, and probability by history and word, of a backoff model held in dictionaries."""
+    rows = [[*["<start>"] * (order - 1), *words(t), None] for t in texts]
+    runs = [Counter(tuple(r[i - k : i + 1]) for r in rows for i in range(order - 1, len(r))) for k in range(order)]
+    factors = [backoff_model.discounts(Counter(c.values())) for c in runs]
     cut = lambda c, factor: c * factor[c] if c < len(factor) else c
-    unknown = 1 - sum(cut(c, one) for c in count.values()) / (n + 1)
-    alone = lambda w: cut(count[w], one) / (n + 1) if w in count else unknown
+    count = Counter({w: c for (w,), c in runs[0].items()})
+    n = sum(count.values())
+    unknown = 1 - sum(cut(c, factors[0]) for c in count.values()) / (n + 1)
     after = defaultdict(dict)
-    for (h, w), c in pairs.items():
-        after[h][w] = c
+    for longer in runs[1:]:
+        for (*h, w), c in longer.items():
+            after[tuple(h)][w] = c
 
     @cache
     def weight(h):
         total = sum(after[h].values()) + 1
-        return (1 - sum(cut(c, two) for c in after[h].values()) / total) / (1 - sum(map(alone, after[h])))
+        return (1 - sum(cut(c, factors[len(h)]) for c in after[h].values()) / total) / (1 - sum(probability(h[1:], w) for w in after[h]))
 
+    @cache
     def probability(h, w):
+        if not h:
+            return cut(count[w], factors[0]) / (n + 1) if w in count else unknown
         if h not in after:
-            return alone(w)
-        return cut(after[h][w], two) / (sum(after[h].values()) + 1) if w in after[h] else weight(h) * alone(w)
+            return probability(h[1:], w)
+        return cut(after[h][w], factors[len(h)]) / (sum(after[h].values()) + 1) if w in after[h] else weight(h) * probability(h[1:], w)
 
     return count, probability
 
 
-@pytest.mark.parametrize("share", [1e-6, 0.002, 2.0])
-def test_backoff_scores_equal_those_of_a_model_in_dictionaries(spark, docs, texts, share):
+@pytest.mark.parametrize(("share", "order"), [(1e-6, 2), (0.002, 2), (2.0, 2), (1e-6, 3), (0.002, 3), (2.0, 3), (0.002, 4)])
+def test_backoff_scores_equal_those_of_a_model_in_dictionaries(spark, docs, texts, share, order):
     """Whichever terms are sent to the tasks: all, some or none."""
     learned = [t for i, t in enumerate(texts) if i % 3]
-    count, probability = katz(learned)
-    for history in ("<start>", words(texts[1])[0], "a", "never seen"):
+    count, probability = katz(learned, order)
+    start, some = ("<start>",) * (order - 1), (words(texts[1]) * order)[: order - 1]
+    for history in (start, tuple(some), ("a",) * (order - 1), ("never seen",) * (order - 1)):
         assert sum(probability(history, w) for w in [*count, "never seen"]) == pytest.approx(1)
-    model = backoff_model.train(docs.where("doc_id % 3 != 0").select("text"), share)
+    model = backoff_model.train(docs.where("doc_id % 3 != 0").select("text"), share, order)
     n, v = sum(count.values()), len(count)
     assert (model.tokens, model.kinds) == (n, v)
     got = {r.doc_id: r for r in backoff_model.score(docs, model).collect()}
@@ -232,7 +236,17 @@ def test_backoff_scores_equal_those_of_a_model_in_dictionaries(spark, docs, text
         w = [*words(t), None]
         assert (got[i].n_tokens, got[i].n_known) == (len(w), sum(x in count for x in w))
         assert got[i].base_score == pytest.approx(sum(np.log10((count[x] + 1) / (n + v + 1)) for x in w))
-        assert got[i].score == pytest.approx(sum(np.log10(probability(h, x)) for h, x in zip(["<start>", *w], w)))
+        padded = [*start, *w]
+        assert got[i].score == pytest.approx(sum(np.log10(probability(tuple(padded[k : k + order - 1]), x)) for k, x in enumerate(w)))
+
+
+def test_backoff_model_uses_more_than_one_word_of_history_by_default(spark):
+    """What follows ``b`` depends on the word before it."""
+    session.prepare(spark)
+    texts = spark.createDataFrame([("a b c",), ("x b y",)] * 20, "text string")
+    asked = spark.createDataFrame([(1, "a b c"), (2, "a b y")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in backoff_model.score(asked, backoff_model.train(texts)).collect()}
+    assert got[1] > got[2] + 1
 
 
 def test_untrained_backoff_model_knows_no_token(docs, empty):

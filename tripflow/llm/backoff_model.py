@@ -1,18 +1,19 @@
 """Score texts with a Katz backoff language model.
 
-Every word and every pair of neighbouring words of the training texts is
-counted. Low counts are discounted by Good-Turing, and what a history's
-discounts free goes to the words not seen after it, in proportion to their own
-probability, by a weight that makes each history's probabilities sum to one
-exactly.
-
-The backoff rule makes a text's score a plain sum: each word adds its own
-probability and its weight as a history, and each pair that training has seen
-adds what the pair changes about that. The model is therefore one table of
-such terms, ``terms``, written to shared storage, and scoring is a join with
-it. Terms that make up at least ``share`` of all tokens, at most ``2 / share``
-of them for any corpus, are also sent to every task, which keeps the frequent
-keys out of the join and changes no score.
+Every run of one word, two words and so on up to the model's order is counted
+in the training texts. Low counts are discounted by Good-Turing, for each
+order by its own counts. What a history's discounts free goes to the words not
+seen after it, in proportion to their probability after the history without
+its first word, by a weight that makes each history's probabilities sum to one
+exactly. This repeats down to the single word.
+
+The backoff rule makes a text's score a plain sum: each run of words that
+training has seen adds what it changes about the probability of its last word,
+and its weight as a history of the next word. The model is therefore one table
+of such terms, ``terms``, written to shared storage, and scoring is a join with
+it. Terms that make up at least ``share`` of all tokens, at most ``1 / share``
+of each order for any corpus, are also sent to every task, which keeps the
+frequent keys out of the join and changes no score.
 
 Defined cases: a NULL or empty text is one end token; all words that training
 lacks are one unknown word; without training texts every token is unknown.
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,23 +35,22 @@ from tripflow.llm.staging import looked_up, staged
 
 #: The share of all tokens from which terms are sent to every task.
 SHARE = 1e-6
+#: The most words in a run, the scored word included.
+ORDER = 3
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 COUNT_BYTES = 8 << 20
 END, BEGIN = np.uint64(1), np.uint64(2)
 
 
-def _tokens(block: B.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, hash and predecessor of each token; a text ends with ``END``."""
+def _tokens(block: B.Block) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and hash of each token; a text ends with ``END``."""
     buf = B.lower_ascii(block.buf)
     starts, ends = B.spans(buf, B.SPACE_SEPARATED)
     owner = np.concatenate([block.owner(starts), np.arange(len(block.first))])
     order = np.argsort(owner, kind="stable")
-    owner = owner[order]
     token = np.concatenate([B.span_hashes(buf, starts, ends), np.full(len(block.first), END)])[order]
-    before = np.r_[BEGIN, token[:-1]]
-    before[np.r_[True, owner[1:] != owner[:-1]]] = BEGIN
-    return owner, token, before
+    return owner[order], token
 
 
 def _runs(*sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,13 +62,35 @@ def _runs(*sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.r_[first, n])
 
 
-def _pair_key(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return (before << np.uint64(1) | before >> np.uint64(63)) ^ token
+def _key(history: np.ndarray, suffix: np.ndarray, order: int) -> np.ndarray:
+    """The key of a run of ``order`` words from those of the run without its
+    last and without its first word. Each order rotates by another power of
+    two, so that the words which both share don't cancel out."""
+    by = np.uint64(1 << order - 2)
+    return (history << by | history >> np.uint64(64) - by) ^ suffix
 
 
-def _pair_key_column() -> Column:
-    """The same from the columns ``before`` and ``word``."""
-    return (F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))).bitwiseXOR(F.col("word"))
+def _key_column(order: int) -> Column:
+    """The same from the columns ``history`` and ``suffix``."""
+    by = 1 << order - 2
+    return F.shiftleft("history", by).bitwiseOR(F.shiftrightunsigned("history", 64 - by)).bitwiseXOR(F.col("suffix"))
+
+
+def _start(order: int) -> np.uint64:
+    """The history of a text's first word in runs of ``order`` words."""
+    start = BEGIN
+    for shorter in range(2, order):
+        start = _key(start, start, shorter)
+    return start
+
+
+def _histories(owner: np.ndarray, token: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """History and suffix of the run that ends at each token, for each order from two."""
+    first, run = np.r_[True, owner[1:] != owner[:-1]], token
+    for length in range(2, order + 1):
+        history = np.where(first, _start(length), np.roll(run, 1))
+        yield history, run
+        run = _key(history, run, length)
 
 
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
@@ -93,51 +116,67 @@ def _discounted(n: Column, factor: list[float]) -> Column:
 
 @dataclass
 class Model:
-    """``terms`` has a row for each word and pair: ``key``, ``n`` (its count),
+    """``terms`` has a row for each run of words: ``key``, ``n`` (its count),
     ``is_word``, and ``value``, what it adds to a score beyond an unknown word."""
 
     terms: DataFrame
     tokens: int
     kinds: int
-    #: Base-10 logarithms: an unknown word's probability and the weight of a text's start.
+    #: Base-10 logarithms: an unknown word's probability and the weights of a text's start.
     unknown: float
     start: float
     share: float
+    order: int
 
 
-def train(texts: DataFrame, share: float = SHARE) -> Model:
-    """Count words and pairs over a table with one ``text`` column."""
+def _counted(texts: DataFrame, order: int) -> DataFrame:
+    """``history``, ``suffix`` and count ``n`` of each run of ``order`` words; a single word has history 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in B.blocks(batches, "text", COUNT_BYTES):
-            _, token, before = _tokens(block)
-            order = np.lexsort((token, before))
-            token, before = token[order], before[order]
-            first, n = _runs(before, token)
-            yield pa.RecordBatch.from_arrays([pa.array(before[first].view(np.int64)), pa.array(token[first].view(np.int64)), pa.array(n)], names=["before", "word", "n"])
-
-    pairs = staged(texts.mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n")))
-    words = staged(pairs.groupBy("word").agg(F.sum("n").alias("n")))
+            owner, token = _tokens(block)
+            history, suffix = np.zeros_like(token), token
+            for history, suffix in _histories(owner, token, order):
+                pass
+            by = np.lexsort((suffix, history))
+            history, suffix = history[by], suffix[by]
+            first, n = _runs(history, suffix)
+            yield pa.RecordBatch.from_arrays([pa.array(history[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(n)], names=["history", "suffix", "n"])
+
+    return texts.mapInArrow(count, "history long, suffix long, n long").groupBy("history", "suffix").agg(F.sum("n").alias("n"))
+
+
+def train(texts: DataFrame, share: float = SHARE, order: int = ORDER) -> Model:
+    """Count runs of up to ``order`` words, two to seven, over a table with one ``text`` column."""
+    if not 2 <= order <= 7:
+        raise ValueError(f"order must be from 2 to 7, not {order}")
+    words = staged(_counted(texts, 1).select(F.col("suffix").alias("key"), "n"))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     seen = _counts_of_counts(words)
-    factor, pair_factor = discounts(seen), discounts(_counts_of_counts(pairs))
+    factor = discounts(seen)
     freed = sum((1 - factor[r]) * r * n for r, n in seen.items() if r <= DISCOUNTED)
     # One more than all tokens, so that something is left for an unknown word.
     unknown = float(np.log10((freed + 1) / (tokens + 1)))
 
-    words = words.withColumn("alone", _discounted(F.col("n"), factor) / (tokens + 1))
-    pairs = pairs.withColumn("mass", _discounted(F.col("n"), pair_factor))
-    often = F.col("times") >= share * tokens
-    pairs = looked_up(pairs, "word", words.select("word", "alone", F.col("n").alias("times")), often).drop("times")
-    left = (1 - F.sum("mass") / (F.sum("n") + 1)) / (1 - F.sum("alone"))
-    histories = staged(pairs.groupBy("before").agg((F.sum("n") + 1).alias("total"), F.log10(left).alias("weight")))
-    start = histories.where(F.col("before") == int(BEGIN)).select("weight").first()
-
-    own = words.join(histories, F.col("word") == F.col("before"), "left")
-    own = own.select(F.col("word").alias("key"), "n", F.lit(True).alias("is_word"), (F.log10("alone") + F.coalesce("weight", F.lit(0.0)) - unknown).alias("value"))
-    change = F.log10(F.col("mass") / F.col("total")) - F.col("weight") - F.log10("alone")
-    both = looked_up(pairs, "before", histories, F.col("total") > share * tokens).select(_pair_key_column().alias("key"), "n", F.lit(False).alias("is_word"), change.alias("value"))
-    return Model(staged(own.union(both)), tokens, kinds, unknown, start[0] if start else 0.0, share)
+    chance = _discounted(F.col("n"), factor) / (tokens + 1)
+    runs = words.select("key", "n", chance.alias("chance"), (F.log10(chance) - unknown).alias("value"))
+    terms, start = [], 0.0
+    for length in range(2, order + 1):
+        shorter = runs.select(F.col("key").alias("suffix"), F.col("chance").alias("backed_off"), F.col("n").alias("times"))
+        longer = staged(looked_up(_counted(texts, length), "suffix", shorter, F.col("times") >= share * tokens).select("history", "suffix", "n", "backed_off"))
+        mass = _discounted(F.col("n"), discounts(_counts_of_counts(longer)))
+        left = (1 - F.sum(mass) / (F.sum("n") + 1)) / (1 - F.sum("backed_off"))
+        histories = staged(longer.groupBy("history").agg((F.sum("n") + 1).alias("total"), F.log10(left).alias("weight")))
+        first = histories.where(F.col("history") == int(_start(length).view(np.int64))).select("weight").first()
+        start += first[0] if first else 0.0
+
+        value = F.col("value") + F.coalesce("weight", F.lit(0.0))
+        terms.append(staged(runs.join(histories, F.col("key") == F.col("history"), "left").select("key", "n", F.lit(length == 2).alias("is_word"), value.alias("value"))))
+        chance = mass / F.col("total")
+        change = F.log10(chance) - F.col("weight") - F.log10("backed_off")
+        runs = looked_up(longer, "history", histories, F.col("total") > share * tokens).select(_key_column(length).alias("key"), "n", chance.alias("chance"), change.alias("value"))
+        runs = staged(runs if length < order else runs.select("key", "n", F.lit(False).alias("is_word"), "value"))
+    return Model(reduce(DataFrame.union, terms, runs), tokens, kinds, unknown, start, share, order)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -149,15 +188,16 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep: tuple[str
     terms = model.terms.select("key", count.alias("count"), "value", frequent.alias("frequent"))
     sent = terms.where("frequent").drop("frequent").toPandas().sort_values("key")
     table = docs.sparkSession.sparkContext.broadcast([sent[c].to_numpy() for c in sent])
-    unknown, start, size = model.unknown, model.start, float(np.log10(model.tokens + model.kinds + 1))
+    order, unknown, start, size = model.order, model.unknown, model.start, float(np.log10(model.tokens + model.kinds + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, values = table.value
         for block in B.blocks(batches, "text"):
-            owner, token, before = _tokens(block)
+            owner, token = _tokens(block)
             texts = len(block.first)
             tokens = block.count(owner)
-            owner, key = np.r_[owner, owner], np.r_[token, _pair_key(before, token)].view(np.int64)
+            longer = [_key(*run, length) for length, run in enumerate(_histories(owner, token, order), 2)]
+            owner, key = np.tile(owner, order), np.concatenate([token, *longer]).view(np.int64)
             at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
             found = keys[at] == key if len(keys) else np.zeros(len(key), bool)
             at, whose = at[found], owner[found]
@@ -167,8 +207,8 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep: tuple[str
                  pa.array(add(counts[at] > 0).astype(np.int64)), pa.array(add(np.log10(counts[at] + 1)) - tokens * size),
                  pa.array(add(values[at]) + tokens * unknown + start)], names=names)
             owner, key = owner[~found], key[~found]
-            order = np.lexsort((key, owner))
-            owner, key = owner[order], key[order]
+            by = np.lexsort((key, owner))
+            owner, key = owner[by], key[by]
             first, n = _runs(owner, key)
             none = [pa.nulls(len(first), t) for t in (block.rows.schema.field("keep").type, pa.int64(), pa.float64(), pa.float64())]
             yield pa.RecordBatch.from_arrays([block.rows.column("row").take(pa.array(owner[first])), pa.array(key[first]), pa.array(n), *none], names=names)
