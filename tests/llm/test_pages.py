@@ -31,6 +31,16 @@ def test_url_rules_and_reputation(spark):
     assert host_reputation.judge(pages, outcomes.limit(0)).where("verdict = 'block'").count() == 0
 
 
+def test_hosts_without_labels_are_judged_by_domain_and_suffix(spark):
+    session.prepare(spark)
+    bad = [(f"h{i}.bad.org", 1) for i in range(12)] * 20 + [(f"www.d{i}.xyz", 1) for i in range(12)] * 20
+    good = [(f"h{i}.good{i % 4}.org", 0) for i in range(12)] * 20 + [(f"www.g{i}.com", 0) for i in range(12)] * 20
+    outcomes = spark.createDataFrame([*bad, *good, ("a.thin.com", 1)], "host string, bad int")
+    want = {"new.bad.org": "block", "new.good1.org": "allow", "new.xyz": "block", "new.com": "allow", "b.thin.com": "allow", "new.info": "allow"}
+    pages = spark.createDataFrame([(f"http://{h}/",) for h in want], "url string")
+    assert {r.host: r.verdict for r in host_reputation.judge(pages, outcomes).collect()} == want
+
+
 def test_arc_archives_become_warc(spark, tmp_path):
     session.prepare(spark)
     http = b"HTTP/1.1 200 OK\r\nX-Sequence: %d\r\n\r\n"

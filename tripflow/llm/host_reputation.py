@@ -4,12 +4,13 @@ A host's share of bad pages is estimated from labelled pages with empirical
 Bayes: the share of its public suffix is the prior of its registered domain,
 whose estimate is the prior of the host. How strongly a level pulls is fitted
 to how much its members differ. A page is blocked when the lower bound of its
-host's share exceeds a limit, so a host with few labelled pages is judged by
-its surroundings and never on thin evidence.
+host's share exceeds a limit, so a host with few labelled pages or none is
+judged by its surroundings and never on thin evidence: the bound also allows
+for how uncertain the estimates above the host are.
 
 Defined cases: a NULL URL or one without ``://`` has an empty host and path,
-and such pages share one host; labels that are NULL do not count; without any
-labels every page passes.
+and such pages share one host; labels that are NULL do not count; pages pass whose
+public suffix has no labels at all.
 """
 
 from __future__ import annotations
@@ -50,35 +51,45 @@ def _shrunk(level: DataFrame) -> DataFrame:
     gives members of their size."""
     p = F.col("prior")
     excess = F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - p, 2)) - F.sum(p * (1 - p))
-    fit = level.agg((F.sum(F.col("n") * p * (1 - p)) / F.greatest(excess, F.lit(1e-9))).alias("fit"))
+    fit = level.where("n > 0").agg((F.sum(F.col("n") * p * (1 - p)) / F.greatest(excess, F.lit(1e-9))).alias("fit"))
     strength = F.greatest(F.lit(2.0), F.least(F.lit(1000.0), F.coalesce("fit", F.lit(2.0))))
     return level.join(F.broadcast(fit)).withColumn("strength", strength).drop("fit")
 
 
+def _posterior(bad: Column, n: Column, prior: Column, doubt: Column, strength: Column) -> tuple[Column, Column]:
+    """Mean and variance of a share of bad pages."""
+    size = n + strength
+    mean = (bad + strength * prior) / size
+    return mean, mean * (1 - mean) / (size + 1) + F.pow(strength / size, 2) * doubt
+
+
 def _below(members: DataFrame, level: DataFrame, key: str) -> DataFrame:
-    """Give members the estimate of the level above as ``prior``, without their own pages."""
-    above = level.select(key, *[F.col(c).alias(f"above_{c}") for c in ("bad", "n", "prior", "strength")])
+    """Give members the estimate of the level above, without their own pages, as
+    ``prior``, and the variance of that estimate as ``doubt``."""
+    above = level.select(key, *[F.col(c).alias(f"above_{c}") for c in ("bad", "n", "prior", "doubt", "strength")])
     bad, n = F.col("above_bad") - F.col("bad"), F.col("above_n") - F.col("n")
-    prior = (bad + F.col("above_strength") * F.col("above_prior")) / (n + F.col("above_strength"))
-    return members.join(above, key).select(*members.columns, prior.alias("prior"))
+    prior, doubt = _posterior(bad, n, *[F.col(f"above_{c}") for c in ("prior", "doubt", "strength")])
+    return members.join(above, key).select(*members.columns, prior.alias("prior"), doubt.alias("doubt"))
+
 
+def reputations(outcomes: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """``host``, ``mean`` and ``spread`` of its share of bad pages, from rows of ``host`` and ``bad`` (0 or 1).
 
-def reputations(outcomes: DataFrame) -> DataFrame:
-    """``host``, ``mean`` and ``spread`` of its share of bad pages, from rows of ``host`` and ``bad`` (0 or 1)."""
+    The ``host`` rows of ``others`` are estimated too, whether they have outcomes or not."""
     parts = F.split("host", r"\.")
     last = lambda n: F.concat_ws(".", F.slice(parts, F.greatest(F.size(parts) - n + 1, F.lit(1)), n))
     totals = [F.sum("bad").alias("bad"), F.sum("n").alias("n")]
-    hosts = (
-        outcomes.where("bad is not null").groupBy("host").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
-        .withColumn("domain", last(2)).withColumn("suffix", last(1)).checkpoint()
-    )
-    whole = hosts.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("prior"))
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*totals).join(F.broadcast(whole)))
+    rows = outcomes.where("bad is not null").select("host", "bad", F.lit(1).alias("n"))
+    if others is not None:
+        rows = rows.union(others.select("host", F.lit(0), F.lit(0)))
+    hosts = rows.groupBy("host").agg(*totals).withColumn("domain", last(2)).withColumn("suffix", last(1)).checkpoint()
+    share = (F.sum("bad") + 1) / (F.sum("n") + 2)
+    whole = hosts.agg(share.alias("prior"), (share * (1 - share) / (F.sum("n") + 3)).alias("doubt"))
+    suffixes = _shrunk(hosts.groupBy("suffix").agg(*totals).where("n > 0").join(F.broadcast(whole)))
     domains = _shrunk(_below(hosts.groupBy("domain", "suffix").agg(*totals), suffixes, "suffix")).checkpoint()
     hosts = _shrunk(_below(hosts, domains, "domain"))
-    size = F.col("n") + F.col("strength")
-    mean = (F.col("bad") + F.col("strength") * F.col("prior")) / size
-    return hosts.select("host", mean.alias("mean"), F.sqrt(mean * (1 - mean) / (size + 1)).alias("spread"))
+    mean, variance = _posterior(*[F.col(c) for c in ("bad", "n", "prior", "doubt", "strength")])
+    return hosts.select("host", mean.alias("mean"), F.sqrt(variance).alias("spread"))
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: Rules = (), max_bad: float = 0.3, errors: float = 1.645, url_col: str = "url") -> DataFrame:
@@ -88,6 +99,6 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules: Rules = (), max_bad: flo
     """
     pages = pages.withColumn("host", host_of(F.col(url_col))).withColumn("path", path_of(F.col(url_col)))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    bad = reputations(outcomes).select("host", (F.col("mean") - errors * F.col("spread") > max_bad).alias("bad_host"))
+    bad = reputations(outcomes, pages).select("host", (F.col("mean") - errors * F.col("spread") > max_bad).alias("bad_host"))
     by_host = F.when(F.coalesce("bad_host", F.lit(False)), "block").otherwise("allow")
     return pages.join(bad, "host", "left").withColumn("rule", rule).withColumn("verdict", F.coalesce(verdict, by_host)).drop("bad_host")
