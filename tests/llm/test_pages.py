@@ -41,6 +41,16 @@ def test_hosts_without_labels_are_judged_by_domain_and_suffix(spark):
     assert {r.host: r.verdict for r in host_reputation.judge(pages, outcomes).collect()} == want
 
 
+def test_sites_under_a_suffix_of_several_labels_are_domains_of_their_own(spark):
+    session.prepare(spark)
+    outcomes = spark.createDataFrame([(f"h{i}.bad.co.uk", 1) for i in range(12)] * 20 + [(f"h{i}.good{i}.co.uk", 0) for i in range(12)] * 20, "host string, bad int")
+    want = {"new.bad.co.uk": "block", "new.good1.co.uk": "allow"}
+    pages = spark.createDataFrame([(f"http://{h}/",) for h in want], "url string")
+    assert {r.host: r.verdict for r in host_reputation.judge(pages, outcomes, public_suffixes=["co.uk", "x.co.uk"]).collect()} == want
+    hosts = spark.createDataFrame([("a.b.x.co.uk", 3), ("a.co.uk", 2), ("co.uk", 2), ("a.uk", 1), ("", 1)], "host string, labels int")
+    assert hosts.where(host_reputation.suffix_labels(F.col("host"), ["co.uk", "x.co.uk"]) != F.col("labels")).count() == 0
+
+
 def test_arc_archives_become_warc(spark, tmp_path):
     session.prepare(spark)
     http = b"HTTP/1.1 200 OK\r\nX-Sequence: %d\r\n\r\n"

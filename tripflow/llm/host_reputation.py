@@ -72,17 +72,31 @@ def _below(members: DataFrame, level: DataFrame, key: str) -> DataFrame:
     return members.join(above, key).select(*members.columns, prior.alias("prior"), doubt.alias("doubt"))
 
 
-def reputations(outcomes: DataFrame, others: DataFrame | None = None) -> DataFrame:
+def _last(host: Column, n: Column | int) -> Column:
+    """The last ``n`` labels of a host name."""
+    parts = F.split(host, r"\.")
+    return F.concat_ws(".", F.slice(parts, F.greatest(F.size(parts) - n + 1, F.lit(1)), n))
+
+
+def suffix_labels(host: Column, public_suffixes: Sequence[str]) -> Column:
+    """How many labels the longest of the public suffixes that ends a host has; one if none does."""
+    by_size: dict[int, list[str]] = {}
+    for suffix in public_suffixes:
+        by_size.setdefault(suffix.count(".") + 1, []).append(suffix.lower())
+    return F.coalesce(*[F.when(_last(host, n).isin(by_size[n]), n) for n in sorted(by_size, reverse=True)], F.lit(1))
+
+
+def reputations(outcomes: DataFrame, others: DataFrame | None = None, public_suffixes: Sequence[str] = ()) -> DataFrame:
     """``host``, ``mean`` and ``spread`` of its share of bad pages, from rows of ``host`` and ``bad`` (0 or 1).
 
-    The ``host`` rows of ``others`` are estimated too, whether they have outcomes or not."""
-    parts = F.split("host", r"\.")
-    last = lambda n: F.concat_ws(".", F.slice(parts, F.greatest(F.size(parts) - n + 1, F.lit(1)), n))
+    The ``host`` rows of ``others`` are estimated too, whether they have outcomes or not.
+    ``public_suffixes`` are those of several labels, such as ``co.uk``; else the last label is the suffix."""
     totals = [F.sum("bad").alias("bad"), F.sum("n").alias("n")]
     rows = outcomes.where("bad is not null").select("host", "bad", F.lit(1).alias("n"))
     if others is not None:
         rows = rows.union(others.select("host", F.lit(0), F.lit(0)))
-    hosts = rows.groupBy("host").agg(*totals).withColumn("domain", last(2)).withColumn("suffix", last(1)).checkpoint()
+    host, labels = F.col("host"), suffix_labels(F.col("host"), public_suffixes)
+    hosts = rows.groupBy("host").agg(*totals).withColumn("domain", _last(host, labels + 1)).withColumn("suffix", _last(host, labels)).checkpoint()
     share = (F.sum("bad") + 1) / (F.sum("n") + 2)
     whole = hosts.agg(share.alias("prior"), (share * (1 - share) / (F.sum("n") + 3)).alias("doubt"))
     suffixes = _shrunk(hosts.groupBy("suffix").agg(*totals).where("n > 0").join(F.broadcast(whole)))
@@ -92,13 +106,16 @@ def reputations(outcomes: DataFrame, others: DataFrame | None = None) -> DataFra
     return hosts.select("host", mean.alias("mean"), F.sqrt(variance).alias("spread"))
 
 
-def judge(pages: DataFrame, outcomes: DataFrame, rules: Rules = (), max_bad: float = 0.3, errors: float = 1.645, url_col: str = "url") -> DataFrame:
+def judge(
+    pages: DataFrame, outcomes: DataFrame, rules: Rules = (), max_bad: float = 0.3, errors: float = 1.645, url_col: str = "url",
+    public_suffixes: Sequence[str] = (),
+) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``, allow or block.
 
     ``errors`` is how many standard errors the lower bound lies below the mean.
     """
     pages = pages.withColumn("host", host_of(F.col(url_col))).withColumn("path", path_of(F.col(url_col)))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    bad = reputations(outcomes, pages).select("host", (F.col("mean") - errors * F.col("spread") > max_bad).alias("bad_host"))
+    bad = reputations(outcomes, pages, public_suffixes).select("host", (F.col("mean") - errors * F.col("spread") > max_bad).alias("bad_host"))
     by_host = F.when(F.coalesce("bad_host", F.lit(False)), "block").otherwise("allow")
     return pages.join(bad, "host", "left").withColumn("rule", rule).withColumn("verdict", F.coalesce(verdict, by_host)).drop("bad_host")
