@@ -21,11 +21,17 @@ OWN = "__pipeline"
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents by rules learned from the quality labels."""
+    """Reject documents by rules learned from the quality labels, and those of 50
+    words or more with over half their words in runs of three that they repeat.
+
+    Shorter documents are left to the learned rules: most are good, and a few
+    repeated words say little about them."""
     session.prepare(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     rules = quality_rules.fit_rules(quality_rules.text_stats(docs), labels)
-    return quality_rules.with_stats(docs, name=OWN).where(quality_rules.keep_column(rules, f"{OWN}.")).drop(OWN)
+    n_words, n_repeated = F.col(f"{OWN}.n_words"), F.col(f"{OWN}.n_repeat_words")
+    repetitive = (n_words >= 50) & (100 * n_repeated > 50 * n_words)
+    return quality_rules.with_stats(docs, name=OWN).where(~repetitive & quality_rules.keep_column(rules, f"{OWN}.")).drop(OWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
