@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import session
-from tripflow.llm import backoff_model, byte_pairs, host_reputation, quality_network
+from tripflow.llm import backoff_model, byte_pairs, collocations, host_reputation, quality_network, sharding, whitening
 from tripflow.llm import benchmark_overlap as overlap
 from tripflow.llm import near_duplicates as near
 from tripflow.llm import quality_rules as rules
@@ -102,3 +102,34 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = pages.select(host_reputation.host_of(F.col("url")).alias("host"), number.try_cast("long").alias("doc_id"))
     outcomes = shown.join(labels, "doc_id")
     return host_reputation.judge(pages, outcomes.select("host", "bad"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place after shuffling the corpus into 16 shards of equally many documents."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shuffled_shards(_table(spark, data_dir, "documents"), shards=16).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best phrases of two or three words."""
+    return collocations.collocations(_table(spark, data_dir, "documents")).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four largest whitened components of every usable embedding."""
+    rows = whitening.with_steps(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    model = whitening.fit(rows.select("x"), components=4)
+    total = model.variances / model.total_variance if len(model.variances) else []
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<decimal(19,0)>")
+    off = F.zip_with(F.col("x"), sums, lambda x, s: (x * F.lit(model.n).cast("decimal(19,0)") - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(off, F.lit(0).cast("decimal(38,0)"), lambda total, o: (total + o * o).cast("decimal(38,0)"))
+    return whitening.whiten(rows, model).select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.element_at(F.array(*[F.lit(float(e)) for e in total]).cast("array<double>"), F.col("at") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )

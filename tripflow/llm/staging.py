@@ -14,8 +14,14 @@ def staged(df: DataFrame) -> DataFrame:
     Like ``checkpoint`` this cuts the lineage and outlives lost executors, but
     the files are columnar and compressed, which suits large tables.
     """
-    path = f"{df.sparkSession.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    return written(df, None)
+
+
+def written(df: DataFrame, path: str | None, *folders: str) -> DataFrame:
+    """The rows as files under ``path``, else under a new folder of the checkpoint
+    folder, with a folder for each value of the columns ``folders``."""
+    path = path or f"{df.sparkSession.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
