@@ -69,20 +69,50 @@ def test_near_duplicates(docs, texts, empty, width):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("budget", [near_duplicates.COMPARED, 2])
+def test_near_duplicates_of_a_large_group(spark, monkeypatch, budget):
+    """A chain of texts that each differ a little from the last, in groups of several blocks."""
+    monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", 3000)
+    monkeypatch.setattr(near_duplicates, "COMPARED", budget)
+    rng, rows = random.Random(8), []
+    for group in range(3):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        for i in range(150):
+            rows.append((1000 * group + i, " ".join(text)))
+            text[rng.randrange(60)] = f"n{i}"
+    rows.append((9000, "alone " + sentences(rng, 40)))
+    docs = session.prepare(spark).createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, shingle_words=1).collect()}
+    assert got == {i: i if i == 9000 else i // 1000 * 1000 for i, _ in rows}
+
+
 def test_tree_recall_at_the_threshold():
-    assert near_duplicates.recall_of(0.8) > 0.9999
+    assert near_duplicates.recall_of(0.8, levels=3) > 0.9999
+    assert near_duplicates.recall_of(0.8) > 0.97 and near_duplicates.recall_of(0.9) > 0.999
+
+
+def test_rows_leave_a_node_once_they_have_met_all_others():
+    rng = np.random.default_rng(1)
+    copies = rng.integers(0, 255, (1, near_duplicates.SKETCH), np.uint8).repeat(300, 0)
+    copies[np.arange(300), rng.integers(0, near_duplicates.SKETCH, 300)] += 1
+    others = rng.integers(0, 255, (30, near_duplicates.SKETCH), np.uint8)
+    label, met = near_duplicates.search_node(np.concatenate([others[:10], copies, others[10:]]), 40)
+    assert met.all() and (label[10:310] == 10).all() and (np.delete(label, slice(10, 310)) == np.r_[0:10, 310:330]).all()
+    unlike = rng.integers(0, 255, (2000, near_duplicates.SKETCH), np.uint8)
+    label, met = near_duplicates.search_node(unlike, 40)
+    assert (label == np.arange(2000)).all() and 0 < met.sum() < 2000
 
 
-def test_large_nodes_branch_and_then_link(spark):
+def test_nodes_too_large_to_search_branch_and_then_link(spark):
     import pyarrow as pa
 
     rng = np.random.default_rng(1)
     sketch = rng.integers(0, 255, (1, near_duplicates.SKETCH), np.uint8).repeat(100, 0)
     rows = pa.RecordBatch.from_arrays([pa.array([7] * 100), pa.array(range(100)), near_duplicates._binary(sketch)], names=["node", "id", "sketch"])
     split = [rows.slice(i, 30) for i in range(0, 100, 30)]
-    on = [r for b in near_duplicates._visit_nodes(iter(split), 40, 24, False) for r in b.to_pylist()]
+    on = [r for b in near_duplicates._visit_nodes(iter(split), 40, 24, False, searched=24) for r in b.to_pylist()]
     assert sorted(r["a"] for r in on) == list(range(100)) and all(r["b"] is None for r in on)
-    linked = {(r["a"], r["b"]) for b in near_duplicates._visit_nodes(iter(split), 40, 24, True) for r in b.to_pylist()}
+    linked = {(r["a"], r["b"]) for b in near_duplicates._visit_nodes(iter(split), 40, 24, True, searched=24) for r in b.to_pylist()}
     assert linked == {(i, i + 1) for i in range(99)}
 
 

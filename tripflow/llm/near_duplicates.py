@@ -10,13 +10,16 @@ links. The work goes in four steps.
 2. Chosen paths: a tree starts with all classes at its root. A node picks one
    or two sketch positions by its own random bits and sends every class down
    the branch of its value there, so a similar pair tends to stay together and
-   others part. Small nodes are compared exhaustively by sketch, large ones
-   branch again. Independent trees repeat this until a pair at the threshold
-   meets with the wanted probability (``recall_of``).
+   others part. Small nodes are compared exhaustively by sketch. In a large one
+   a search goes from row to row; rows that have met all others there stop, so
+   a crowd of near copies ends in its first node, and what is left branches
+   again. Independent trees repeat this until a pair at the threshold meets
+   with the wanted probability (``recall_of``).
 3. The sketch links, loose on purpose, join classes into candidate groups.
 4. Each group is resolved on full shingle sets, read from whole texts, so
    every link that counts is confirmed exactly. A group too large for one task
-   is cut into blocks and each pair of blocks is resolved in a task of its own.
+   is cut into blocks, each resolved in a task of its own; only texts that are
+   still apart from most of their group are then compared with all blocks.
 
 Defined cases: a NULL or empty text has no shingles and is linked with
 nothing; a text with fewer words than a shingle counts as one shingle; a row
@@ -27,10 +30,11 @@ one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm import blocks as B
@@ -41,6 +45,8 @@ TREES = 12
 FIRST_LEVELS, MORE_LEVELS, ROUNDS = 3, 3, 3
 #: Largest node that is compared exhaustively.
 NODE_LIMIT = 24
+#: Largest node that is searched, and comparisons there for each of its rows; beyond them rows branch on.
+SEARCHED, COMPARED = 250_000, 256
 #: Shingles that one task resolves exactly.
 GROUP_SHINGLES = 1_500_000
 
@@ -48,13 +54,19 @@ _SLOPES = B.mix(np.arange(1, SKETCH + 1, dtype=np.uint64) * np.uint64(0xA24BAED4
 _SHIFTS = B.mix(_SLOPES)
 
 
-def recall_of(similarity: float, trees: int = TREES, levels: int = FIRST_LEVELS) -> float:
-    """The chance that a pair shares a node at ``levels`` in one of the trees."""
-    meet = 1.0
-    for _ in range(levels):
-        down = similarity * meet
-        meet = 0.75 * down + 0.25 * (1 - (1 - down) ** 2)
-    return 1 - (1 - meet) ** trees
+def recall_of(similarity: float, trees: int = TREES, levels: int = ROUNDS * FIRST_LEVELS) -> float:
+    """The chance that a pair shares a node at ``levels`` in one of the trees.
+
+    All trees branch by the same sketch, so this is the mean over how many of
+    its places agree."""
+    total = 0.0
+    for agree in range(SKETCH + 1):
+        share, meet = agree / SKETCH, 1.0
+        for _ in range(levels):
+            down = share * meet
+            meet = 0.75 * down + 0.25 * (1 - (1 - down) ** 2)
+        total += comb(SKETCH, agree) * similarity**agree * (1 - similarity) ** (SKETCH - agree) * (1 - (1 - meet) ** trees)
+    return total
 
 
 def shingle_sets(block: B.Block, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,42 +156,78 @@ def _compare(node: np.ndarray, ids: np.ndarray, sketch: np.ndarray, matches: int
     return ids[linked], ids[label[linked]]
 
 
-def _visit_nodes(batches: Iterator[pa.RecordBatch], matches: int, limit: int, last: bool) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by node. Small nodes give links ``(a, b)``; rows of
-    larger ones go on as they are, or in the last round are linked in a row."""
+def search_node(sketch: np.ndarray, matches: int) -> tuple[np.ndarray, np.ndarray]:
+    """Link the rows of one large node; returns for each the first row that it is
+    connected to, and whether it has met every row not connected to it."""
+    label, met = np.arange(len(sketch)), np.zeros(len(sketch), bool)
+    apart, budget = np.arange(len(sketch)), COMPARED * len(sketch)
+    while len(apart) and budget > 0:
+        seed, queue, apart = apart[0], apart[:1], apart[1:]
+        while len(queue) and len(apart) and budget > 0:
+            some = max(1, 4096 // len(apart))
+            now, queue = queue[:some], queue[some:]
+            near = ((sketch[apart, None] == sketch[now]).sum(2) >= matches).any(1)
+            budget -= len(now) * len(apart)
+            met[now] = True
+            label[apart[near]] = seed
+            queue, apart = np.r_[queue, apart[near]], apart[~near]
+        if not len(apart):
+            met[queue] = True
+    return label, met
+
+
+def _visit_nodes(batches: Iterator[pa.RecordBatch], matches: int, limit: int, last: bool, searched: int = SEARCHED) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by node. Nodes give links ``(a, b)``; rows of large ones
+    that have not met all others go on as they are, or in the last round are
+    linked in a row. So do all rows of nodes too large to search."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("node", pa.int64()), ("sketch", pa.binary())])
 
-    def large(node, ids, sketch):
+    def links(a, b):
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.binary())], schema=schema)
+
+    def onward(node, ids, sketch):
         if last:
             same = np.flatnonzero(node[1:] == node[:-1])
-            return pa.RecordBatch.from_arrays([pa.array(ids[same]), pa.array(ids[same + 1]), pa.nulls(len(same), pa.int64()), pa.nulls(len(same), pa.binary())], schema=schema)
+            return links(ids[same], ids[same + 1])
         return pa.RecordBatch.from_arrays([pa.array(ids), pa.nulls(len(ids), pa.int64()), pa.array(node), _binary(sketch)], schema=schema)
 
+    def whole(node, ids, sketch):
+        """Complete nodes: small ones together, others one by one."""
+        new = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+        size = np.diff(np.r_[new, len(node)])
+        small = np.repeat(size <= limit, size)
+        if small.any():
+            yield links(*_compare(node[small], ids[small], sketch[small], matches))
+        for start, n in zip(new[size > limit], size[size > limit]):
+            here = slice(start, start + n)
+            label, met = search_node(sketch[here], matches)
+            linked = np.flatnonzero(label != np.arange(n))
+            yield links(ids[here][linked], ids[here][label[linked]])
+            if not met.all():
+                yield onward(node[here][~met], ids[here][~met], sketch[here][~met])
+
     kept = None
-    flowing = None  # a large node of which some rows have gone on already
+    flowing = None  # a node too large to search, of which some rows have gone on already
     for batch in batches:
+        if not batch.num_rows:
+            continue
         now = batch.column("node").to_numpy(), batch.column("id").to_numpy(), _matrix(batch.column("sketch"))
         node, ids, sketch = now if kept is None else (np.concatenate(x) for x in zip(kept, now))
         new = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
         size = np.diff(np.r_[new, len(node)])
-        big = (size > limit) | (node[new] == flowing if flowing is not None else False)
-        wait = not big[-1]
-        small = np.repeat(~big, size)
-        if wait:
-            small[new[-1] :] = False
-        a, b = _compare(node[small], ids[small], sketch[small], matches)
-        if len(a):
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.binary())], schema=schema)
-        many = np.repeat(big, size)
+        huge = (size > searched) | (node[new] == flowing if flowing is not None else False)
+        many = np.repeat(huge, size)
         if many.any():
-            yield large(node[many], ids[many], sketch[many])
-        flowing = node[-1] if big[-1] else None
-        # In the last round one row of the open node stays, so the next batch is linked to it.
-        keep = slice(new[-1], None) if wait else slice(len(node) - 1, None) if last else slice(len(node), None)
+            yield onward(node[many], ids[many], sketch[many])
+        flowing = node[-1] if huge[-1] else None
+        # The last node may go on in the next batch. In the last round one row of a huge one stays to be linked to it.
+        keep = slice(new[-1], None) if not huge[-1] else slice(len(node) - 1, None) if last else slice(len(node), None)
         kept = node[keep], ids[keep], sketch[keep]
-    if kept is not None and len(kept[0]) > 1:
-        a, b = _compare(*kept, matches)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.binary())], schema=schema)
+        ended = ~many
+        ended[new[-1] :] = False
+        yield from whole(node[ended], ids[ended], sketch[ended])
+    if kept is not None:
+        yield from whole(*kept)
 
 
 def _candidate_links(classes: DataFrame, trees: int, matches: int) -> DataFrame:
@@ -282,35 +330,48 @@ def _confirmed(texts: DataFrame, classes: DataFrame, groups: DataFrame, width: i
     """Links within candidate groups, confirmed on full shingle sets."""
     members = groups.join(classes.select(F.col("id").alias("node"), "n"), "node")
     parts = members.groupBy("component").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("parts"))
-    mine = F.pmod(F.xxhash64("node"), "parts").cast("int")
-    members = (
-        members.join(parts, "component").withColumn("mine", mine)
-        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-        .select(F.col("node").alias("id"), "component", F.least("mine", "other").alias("p"), F.greatest("mine", "other").alias("q"))
-    )
-    whole = texts.join(members, "id").repartition("component", "p", "q").sortWithinPartitions("component", "p", "q", "id")
-
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sets = None, [], []
-
-        def links():
-            label = link_group(sets, percent)
-            at = np.array(ids)
-            far = np.flatnonzero(label != np.arange(len(label)))
-            return pa.RecordBatch.from_arrays([pa.array(at[far]), pa.array(at[label[far]])], names=["a", "b"])
-
-        for block in B.blocks(batches, "text"):
-            owner, hashes = shingle_sets(block, width)
-            own = np.split(hashes, np.searchsorted(owner, np.arange(1, len(block.first))))
-            for i, row in enumerate(zip(*(block.rows.column(c).to_pylist() for c in ("component", "p", "q", "id")))):
-                if row[:3] != key:
-                    if len(ids) > 1:
-                        yield links()
-                    key, ids, sets = row[:3], [], []
-                if not ids or ids[-1] != row[3]:
-                    ids.append(row[3])
-                    sets.append(own[i])
-        if len(ids) > 1:
-            yield links()
-
-    return whole.mapInArrow(resolve, "a long, b long")
+    every, own = F.expr("sequence(0, parts - 1)"), F.array(F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    members = members.join(parts, "component").select(F.col("node").alias("id"), "component", "parts", every.alias("every"), own.alias("own")).checkpoint()
+
+    def resolved(members: DataFrame, meets_all: Column) -> DataFrame:
+        """Links within each block; rows that meet all are in every block of their group."""
+        blocks = members.select("id", "component", F.explode(F.when(meets_all, F.col("every")).otherwise(F.col("own"))).alias("block"))
+        whole = texts.join(blocks, "id").repartition("component", "block").sortWithinPartitions("component", "block", "id")
+        return whole.mapInArrow(lambda batches: _resolve(batches, width, percent), "a long, b long")
+
+    # A group's first text goes to all blocks, so the blocks of a group that hangs together are linked by it.
+    links = resolved(members, F.col("id") == F.col("component")).checkpoint()
+    several = members.where("parts > 1")
+    if several.isEmpty():
+        return links
+    joined = several.join(connected_components(links, "a", "b").withColumnsRenamed({"node": "id", "component": "joined"}), "id", "left")
+    joined = joined.withColumn("joined", F.coalesce("joined", "id")).checkpoint()
+    sizes = joined.groupBy("component", "joined").count()
+    largest = sizes.groupBy("component").agg(F.max_by("joined", "count").alias("largest"), F.count("*").alias("pieces")).where("pieces > 1")
+    apart = joined.join(largest, "component")
+    return links.union(resolved(apart, F.col("joined") != F.col("largest")))
+
+
+def _resolve(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Exact links within each block; rows come sorted by group and block."""
+    key, ids, sets = None, [], []
+
+    def links():
+        label = link_group(sets, percent)
+        at = np.array(ids)
+        far = np.flatnonzero(label != np.arange(len(label)))
+        return pa.RecordBatch.from_arrays([pa.array(at[far]), pa.array(at[label[far]])], names=["a", "b"])
+
+    for block in B.blocks(batches, "text"):
+        owner, hashes = shingle_sets(block, width)
+        own = np.split(hashes, np.searchsorted(owner, np.arange(1, len(block.first))))
+        for i, row in enumerate(zip(*(block.rows.column(c).to_pylist() for c in ("component", "block", "id")))):
+            if row[:2] != key:
+                if len(ids) > 1:
+                    yield links()
+                key, ids, sets = row[:2], [], []
+            if not ids or ids[-1] != row[2]:
+                ids.append(row[2])
+                sets.append(own[i])
+    if len(ids) > 1:
+        yield links()
