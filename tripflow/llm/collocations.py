@@ -34,7 +34,7 @@ from tripflow.llm.staging import looked_up, staged
 #: Phrases don't reach across these bytes.
 BREAKS = B.byte_class(b".,;:!?\n\x0b\x0c\r")
 _WORD = ~(BREAKS | B.byte_class(b" \t"))
-COUNT_BYTES = 8 << 20
+COUNT_BYTES = 4 << 20
 #: Occurrences of a word from which its stripe is cut into parts, unless that makes more than MOST_CUT words.
 STRIPE, MOST_CUT = 100_000, 100_000
 #: The share of all words from which a phrase counts as frequent when looked up.
@@ -49,7 +49,7 @@ def _words(block: B.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     starts, ends = B.spans(buf, _WORD)
     group = block.rows.column("lang_key").to_numpy().view(np.uint64)[block.owner(starts)]
     key = B.mix(B.span_hashes(buf, starts, ends) ^ group) | np.uint64(1)  # 0 stands for no word
-    return buf, starts, ends, key, np.cumsum(BREAKS[buf])[starts]
+    return buf, starts, ends, key, np.cumsum(BREAKS[buf], dtype=np.int32)[starts]
 
 
 def _spellings(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
