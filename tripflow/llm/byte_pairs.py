@@ -30,7 +30,7 @@ from tripflow.llm import blocks as B
 #: How text is split before merging, published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text that a task gathers words from before it replays the merges, and words that it remembers.
-GATHERED_BYTES, REMEMBERED = 32 << 20, 400_000
+GATHERED_BYTES, REMEMBERED = 16 << 20, 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -110,12 +110,13 @@ def judge(
     pages: DataFrame, outcomes: DataFrame, rules: Rules = (), max_bad: float = 0.3, errors: float = 1.645, url_col: str = "url",
     public_suffixes: Sequence[str] = (),
 ) -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``, allow or block.
+    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``, allow or block; columns of these names are replaced.
 
     ``errors`` is how many standard errors the lower bound lies below the mean.
     """
     pages = pages.withColumn("host", host_of(F.col(url_col))).withColumn("path", path_of(F.col(url_col)))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    bad = reputations(outcomes, pages, public_suffixes).select("host", (F.col("mean") - errors * F.col("spread") > max_bad).alias("bad_host"))
-    by_host = F.when(F.coalesce("bad_host", F.lit(False)), "block").otherwise("allow")
-    return pages.join(bad, "host", "left").withColumn("rule", rule).withColumn("verdict", F.coalesce(verdict, by_host)).drop("bad_host")
+    own = "bad_host" + "_" * max(map(len, pages.columns))  # longer than any column of the pages
+    bad = reputations(outcomes, pages, public_suffixes).select("host", (F.col("mean") - errors * F.col("spread") > max_bad).alias(own))
+    by_host = F.when(F.coalesce(own, F.lit(False)), "block").otherwise("allow")
+    return pages.join(bad, "host", "left").withColumn("rule", rule).withColumn("verdict", F.coalesce(verdict, by_host)).drop(own)

@@ -14,7 +14,9 @@ a task can hold (``write_warc`` takes the number of files).
 
 Defined cases: an empty payload is a payload like any other; a body without an
 HTTP header is all payload; text after the last declared length is ignored; a
-record whose declared length runs past the end of the file is cut there.
+record whose declared length runs past the end of the file is cut there; a page
+archived twice with the same URL, time, header and content gives two records
+with one identifier, so look identifiers up in distinct records.
 """
 
 from __future__ import annotations
