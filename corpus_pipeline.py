@@ -35,10 +35,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group, and those without an id."""
+    """Keep the first document of each near-duplicate group, and those without an id.
+
+    Rows that repeat id and text are one document; different texts with one id
+    stay or go together."""
     session.prepare(spark)
     first = near_duplicates.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null")).select(docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").withColumn(OWN, F.xxhash64("text")).dropDuplicates(["doc_id", OWN]).drop(OWN)
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, data_dir: str)
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
     found = benchmark_overlap.overlap_report(docs.select(key.alias("key"), "text"), items, "key").where("n_hit > 0")
-    return docs.join(found.select("key").distinct(), key == F.col("key"), "left_anti")
+    return docs.join(found.select(F.col("key").alias(OWN)).distinct(), key == F.col(OWN), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
