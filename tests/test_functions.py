@@ -31,6 +31,7 @@ def test_base_id_known_values(spark):
         "B00008": "e/008",
         "B04099": "e/1003",
         "b02884 ": "s/b44",
+        "B\t02884\r\n": "s/b44",
         "BXYZ": None,
         "B": None,
         None: None,

@@ -96,7 +96,7 @@ def test_report_filters_reach_the_scan(spark, small):
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp>" in plan
 
 
-def test_layout_is_reused_until_its_source_changes(spark, small, scratch):
+def test_layout_is_reused_until_its_source_changes(spark, small, scratch, monkeypatch):
     import os
     import uuid
 
@@ -109,6 +109,10 @@ def test_layout_is_reused_until_its_source_changes(spark, small, scratch):
     files_before = sorted(first.inputFiles())
     again = layout.ensure_partitioned_table(spark.read.parquet(src_dir), src_dir, name, "tpep_pickup_datetime", "pickup_date")
     assert sorted(again.inputFiles()) == files_before
+    # An unchanged layout is read as it is registered, not registered again.
+    monkeypatch.setattr(layout.catalog, "external_table", None)
+    layout.ensure_partitioned_table(spark.read.parquet(src_dir), src_dir, name, "tpep_pickup_datetime", "pickup_date")
+    monkeypatch.undo()
     Lake(spark, small).yellow().limit(5).write.mode("append").parquet(src_dir)
     changed = layout.ensure_partitioned_table(spark.read.parquet(src_dir), src_dir, name, "tpep_pickup_datetime", "pickup_date")
     assert changed.count() == 55

@@ -104,7 +104,7 @@ def range_boundaries(lo: int = 0, hi: int = 100, step: int = 10) -> Column:
 
 def base_number(base: Column | str) -> Column:
     """The integer after a base's first letter; NULL when it is not an integer."""
-    digits = F.trim(F.substring(_col(base), 2, 1 << 20))
+    digits = F.btrim(F.substring(_col(base), 2, 1 << 20), F.lit(" \t\n\v\f\r"))
     return F.when(digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("bigint"))
 
 

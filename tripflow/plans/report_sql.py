@@ -102,8 +102,8 @@ ZONE_PICKUP_COVERAGE_SQL = """
 BASE_ID_LABELS_SQL = """
     WITH b AS (SELECT DISTINCT dispatching_base_num FROM fhv_trips),
     n AS (SELECT dispatching_base_num,
-            CASE WHEN regexp_full_match(trim(substr(dispatching_base_num, 2)), '[+-]?[0-9]+')
-                 THEN TRY_CAST(trim(substr(dispatching_base_num, 2)) AS BIGINT) END AS n FROM b),
+            CASE WHEN regexp_full_match(trim(substr(dispatching_base_num, 2), concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13))), '[+-]?[0-9]+')
+                 THEN TRY_CAST(trim(substr(dispatching_base_num, 2), concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13))) AS BIGINT) END AS n FROM b),
     h AS (SELECT dispatching_base_num, n, lower(hex(abs(n))) AS digits FROM n)
     SELECT dispatching_base_num,
       CASE WHEN n IS NOT NULL THEN

@@ -165,16 +165,16 @@ def fhv_volume(trips: DataFrame, year: int, ts: str = "pickup_datetime") -> Data
     )
 
 
-def approx_fhv_volume(trips: DataFrame, ts: str = "pickup_datetime", rsd: float = 0.01) -> DataFrame:
-    """Monthly trips with a HyperLogLog++ estimate of distinct bases.
+def approx_fhv_volume(trips: DataFrame, ts: str = "pickup_datetime", log_size: int = 14) -> DataFrame:
+    """Monthly trips with a sketch's estimate of distinct bases.
 
     The sketch is merged map-side, so one hot base or month costs nothing
-    extra; ``rsd=0.01`` keeps the estimate well inside 10% and exact for
-    small counts.
+    extra. It lists what it has seen until that no longer fits, so small
+    counts are exact; ``log_size=14`` keeps larger ones within a few percent.
     """
     return trips.groupBy(F.date_format(ts, "yyyy-MM").alias("pickup_month")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct("dispatching_base_num", rsd).alias("approx_distinct_bases"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("dispatching_base_num", log_size)).alias("approx_distinct_bases"),
     )
 
 

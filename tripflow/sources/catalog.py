@@ -78,6 +78,14 @@ def external_table(
     return spark.table(name)
 
 
+def location_of(spark: SparkSession, name: str) -> str | None:
+    """The folder that a registered table reads, if there is such a table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    found = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()
+    return found.data_type if found else None
+
+
 def external_view(spark: SparkSession, name: str, paths: Sequence[str], fmt: str = "csv", **options: str) -> DataFrame:
     """A named view over several file globs, for formats whose table takes one root."""
     df = spark.read.format(fmt).options(**options).load(list(paths))
