@@ -79,6 +79,19 @@ def test_fact_keeps_only_known_zones_and_mart_groups_by_name(spark):
     assert m.revenue_month == dt.datetime(2024, 1, 1)
 
 
+def test_keys_and_rows_are_counted_in_staged_models_and_fact_tables(spark):
+    from tripflow.plans import quality
+
+    green, yellow, fhv = "stage_green_trips", "stage_yellow_trips", "stage_fhv_trips"
+    trips = [(green, "a", 1, 2), (green, "a", 1, 264), (green, "b", 1, None), (yellow, "a", 3, 3), (yellow, None, 1, 1), (yellow, "c", 1, 999), (yellow, "c", 1, 999), (fhv, "a", 1, 1), (fhv, "a", 264, 1)]
+    trips = spark.createDataFrame(trips, "model string, tripid string, pickup_locationid int, dropoff_locationid int")
+    counts = dict(quality.row_counts(trips.drop("tripid"), zones(spark)).collect())
+    assert counts == {green: 3, yellow: 4, fhv: 2, "build_fact_trips": 3, "build_fact_fhv_trips": 1}
+    repeated = sorted(map(tuple, quality.repeated_trip_keys(trips.where(f"model != '{fhv}'"), zones(spark)).collect()))
+    assert repeated == [("build_fact_trips", "a", 2), (green, "a", 2), (yellow, "c", 2)]
+    assert dict(quality.row_counts(trips.where("false").drop("tripid"), zones(spark)).collect()) == dict.fromkeys(counts, 0)
+
+
 def test_dim_zones_renames_boro(spark):
     got = {r.locationid: r.service_zone for r in models.dim_zones(zones(spark)).collect()}
     assert got[1] == "Green Zone" and got[2] == "Yellow Zone" and got[264] == "N/A"

@@ -104,38 +104,15 @@ def _staged_and_fact(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of each built trip model, repeats included.
-
-    The staged models feed both their own counts and the fact tables, so
-    they are deduplicated once and kept while the five counts run in one
-    job; the small result is returned after the cache is released.
-    """
+    """Row count of each built trip model, repeats included."""
     lake = _lake(spark, data_dir)
-    green = models.stage_green(lake.green()).persist()
-    yellow = models.stage_yellow(lake.yellow()).persist()
-    fhv = models.stage_fhv(lake.fhv()).persist()
-    try:
-        zones = models.dim_zones(lake.zones())
-        built = {
-            "stage_green_trips": green,
-            "stage_yellow_trips": yellow,
-            "stage_fhv_trips": fhv,
-            "build_fact_trips": models.fact_trips(green, yellow, zones),
-            "build_fact_fhv_trips": models.fact_fhv_trips(fhv, zones),
-        }
-        parts = [
-            df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("model"), "row_count")
-            for n, df in built.items()
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        rows = out.collect()
-    finally:
-        green.unpersist()
-        yellow.unpersist()
-        fhv.unpersist()
-    return spark.createDataFrame(rows, "model string, row_count bigint")
+    staged = {
+        "stage_green_trips": models.stage_green(lake.green()),
+        "stage_yellow_trips": models.stage_yellow(lake.yellow()),
+        "stage_fhv_trips": models.stage_fhv(lake.fhv()),
+    }
+    ends = {n: df.select("pickup_locationid", "dropoff_locationid") for n, df in staged.items()}
+    return quality.row_counts(models.union_tagged(ends, "model"), lake.zones())
 
 
 # --- quality -------------------------------------------------------------------------------
@@ -144,12 +121,9 @@ def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_tripid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip keys occurring more than once in the staged models and the fact table."""
     lake = _lake(spark, data_dir)
-    green, yellow, fact = _staged_and_fact(lake)
-    parts = [
-        quality.check_unique(df, "tripid").select(F.lit(n).alias("model"), "tripid", "occurrences")
-        for n, df in (("stage_green_trips", green), ("stage_yellow_trips", yellow), ("build_fact_trips", fact))
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    staged = {"stage_green_trips": models.stage_green(lake.green()), "stage_yellow_trips": models.stage_yellow(lake.yellow())}
+    keys = {n: df.select("tripid", "pickup_locationid", "dropoff_locationid") for n, df in staged.items()}
+    return quality.repeated_trip_keys(models.union_tagged(keys, "model"), lake.zones())
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,18 +147,12 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_zone_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged trips whose pickup or drop-off id has no zone row, per id."""
     lake = _lake(spark, data_dir)
-    zones = lake.zones()
-    out = None
-    for n, df in (("stage_green_trips", models.stage_green(lake.green())), ("stage_yellow_trips", models.stage_yellow(lake.yellow()))):
-        for c in ("pickup_locationid", "dropoff_locationid"):
-            part = (
-                quality.check_relationships(df, c, zones, "locationid")
-                .groupBy(F.col(c).alias("locationid"))
-                .agg(F.count(F.lit(1)).alias("trips"))
-                .select(F.lit(n).alias("model"), F.lit(c).alias("column_name"), "locationid", "trips")
-            )
-            out = part if out is None else out.unionByName(part)
-    return out
+    staged = {"stage_green_trips": models.stage_green(lake.green()), "stage_yellow_trips": models.stage_yellow(lake.yellow())}
+    ends = {n: df.select("pickup_locationid", "dropoff_locationid") for n, df in staged.items()}
+    # Trips are counted per id first, so only as many rows as there are ids meet the zones.
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("locationid")) for c in ("pickup_locationid", "dropoff_locationid")]))
+    counted = models.union_tagged(ends, "model").select("model", each.alias("end")).groupBy("model", "end.column_name", "end.locationid").agg(F.count("*").alias("trips"))
+    return quality.check_relationships(counted, "locationid", lake.zones().withColumnRenamed("locationid", "id"), "id")
 
 
 def check_accepted_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:

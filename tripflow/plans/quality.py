@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import known_zones, with_zones
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -44,6 +45,42 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
     return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
 
 
+def with_fact_rows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Staged trips with ``fact_rows``: how many rows of the fact table each one
+    has, which is 1 with known zones at both ends and else 0."""
+    known = known_zones(zones).groupBy("locationid").agg(F.count("*").alias("matches"))
+    joined = with_zones(trips, known, how="left", attrs=("matches",))
+    return joined.withColumn("fact_rows", F.coalesce(F.col("pickup_matches") * F.col("dropoff_matches"), F.lit(0)))
+
+
+#: The fact table that each staged model goes into.
+FACT_OF = {"stage_green_trips": "build_fact_trips", "stage_yellow_trips": "build_fact_trips", "stage_fhv_trips": "build_fact_fhv_trips"}
+
+
+def _per_model(keyed: DataFrame | GroupedData, staged: Sequence[str], value: str) -> DataFrame:
+    """Rows of each staged model and of its fact table, from one aggregate over tagged staged trips."""
+    facts = dict.fromkeys(FACT_OF[m] for m in staged)
+    of_fact = lambda fact: F.col("model").isin([m for m in staged if FACT_OF[m] == fact])
+    counts = {m: F.count_if(F.col("model") == m) for m in staged}
+    counts |= {f: F.coalesce(F.sum(F.when(of_fact(f), F.col("fact_rows"))), F.lit(0)) for f in facts}
+    rows = keyed.agg(F.array(*[F.struct(F.lit(m).alias("model"), n.alias(value)) for m, n in counts.items()]).alias("counts"))
+    return rows.select(*[c for c in rows.columns if c != "counts"], F.inline("counts"))
+
+
+def row_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """``model`` and ``row_count`` of the staged models, whose trips are tagged
+    by ``model``, and of their fact tables; each model is staged only once."""
+    return _per_model(with_fact_rows(trips, zones), list(FACT_OF), "row_count")
+
+
+def repeated_trip_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """``model``, ``tripid`` and ``occurrences`` of keys that a staged metered
+    model or their fact table holds more than once."""
+    keyed = with_fact_rows(trips.where("tripid is not null"), zones).groupBy("tripid")
+    counted = _per_model(keyed, ["stage_green_trips", "stage_yellow_trips"], "occurrences")
+    return counted.where("occurrences > 1").select("model", "tripid", "occurrences")
+
+
 @dataclass(frozen=True)
 class Check:
     """One declared data test of a model column."""
