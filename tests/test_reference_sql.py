@@ -9,7 +9,7 @@ import pytest
 
 from tripflow import jobs
 from tripflow.ml import tips_sql
-from tripflow.plans import model_sql, quality_sql, report_sql, revenue_sql
+from tripflow.plans import model_sql, operations_sql, quality_sql, report_sql, revenue_sql
 from tripflow.streaming import rides_sql
 
 TABLES = ["yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "ride_messages", "landing_files"]
@@ -66,6 +66,10 @@ CASES = {
     jobs.branch_rides_by_price: rides_sql.BRANCH_RIDES_BY_PRICE_SQL,
     jobs.running_vendor_count: rides_sql.RUNNING_VENDOR_COUNT_SQL,
     jobs.tumbling_vendor_count: rides_sql.TUMBLING_VENDOR_COUNT_SQL,
+    jobs.vendor_feed_sessions: rides_sql.VENDOR_SESSIONS_SQL,
+    jobs.audit_trip_totals: operations_sql.CHARGE_AUDIT_SQL,
+    jobs.route_travel_times: operations_sql.ROUTE_TRAVEL_TIMES_SQL,
+    jobs.base_fleet_peaks: operations_sql.FLEET_PEAKS_SQL,
     jobs.archive_ride_messages: rides_sql.ARCHIVE_RIDE_MESSAGES_SQL,
     jobs.publish_rides_avro: rides_sql.PUBLISHED_AVRO_RIDES_SQL,
 }

@@ -19,7 +19,7 @@ from tripflow.ml import tips
 from tripflow.operators.dedup import limit_for_test_run
 from tripflow.operators.reduce import reduce_by_key
 from tripflow.operators.scoring import score_batches, stand_in_duration
-from tripflow.plans import ingest, layout, models, quality, reports, revenue
+from tripflow.plans import ingest, layout, models, operations, quality, reports, revenue
 from tripflow.plans.refresh import refresh_trip_models
 from tripflow.plans.reports import since
 from tripflow.sources import catalog, landing
@@ -597,6 +597,39 @@ def publish_landed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.publish_table(models.monthly_zone_revenue(fact), "dm_monthly_zone_revenue_landed")
 
 
+# --- operations ------------------------------------------------------------------------------
+
+
+def audit_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charged totals against the sum of their parts per service, vendor and
+    month; the wrong trips are published as ``wrong_trip_totals``."""
+    lake = _lake(spark, data_dir)
+    trips = operations.charge_differences(models.stage_green(lake.green()), models.stage_yellow(lake.yellow())).persist()
+    try:
+        catalog.publish_table(trips.where("difference != 0"), "wrong_trip_totals")
+        return catalog.publish_table(operations.audit_charges(trips), "trip_total_audit")
+    finally:
+        trips.unpersist()
+
+
+def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of the travel time between two zones."""
+    lake = _lake(spark, data_dir)
+    green, yellow = models.stage_green(lake.green()), models.stage_yellow(lake.yellow())
+    return operations.route_travel_times(models.fact_trips(green, yellow, models.dim_zones(lake.zones())))
+
+
+def base_fleet_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most for-hire trips that each dispatching base has under way at once."""
+    return operations.fleet_peaks(_lake(spark, data_dir).fhv())
+
+
+def forecast_zone_demand(spark: SparkSession, data_dir: str, month: str = "2024-12") -> DataFrame:
+    """Yellow pickups per zone and day of a month, forecast from the trips before it."""
+    lake = _lake(spark, data_dir)
+    return operations.forecast_zone_demand(lake.yellow(), lake.zones(), month)
+
+
 # --- tip model -----------------------------------------------------------------------------
 
 
@@ -749,6 +782,19 @@ def tumbling_count_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return _updates_job(spark, "tumbling_count_with_expiry", source, counts, ["vendorId", "window_start"])
 
 
+def vendor_feed_sessions(spark: SparkSession, data_dir: str, silence: str = "10 minutes") -> DataFrame:
+    """Each vendor's unbroken runs of valid ride messages. Every micro-batch
+    writes all runs as they then stand; the last one's are returned."""
+    source, messages = _ride_stream(spark, data_dir)
+    loc = session.stream_location(spark, f"vendor_feed_sessions-{silence.replace(' ', '_')}", source)
+    runs = rides.vendor_sessions(rides.valid_rides(messages), silence)
+    rides.run_for_each_batch(runs, rides.replace_batch_folder(f"{loc}/sessions"), f"{loc}/checkpoint", mode="complete")
+    schema = T.StructType(runs.schema.fields + [T.StructField("batch_id", T.LongType())])
+    written = rides.read_back(spark, f"{loc}/sessions", schema)
+    last = written.agg(F.max("batch_id")).first()[0]
+    return written.where(F.col("batch_id") == last).select(*runs.columns)
+
+
 def archive_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand each micro-batch of decoded valid ride messages to an output
     action that appends it to the archive table exactly once."""

@@ -85,6 +85,16 @@ TUMBLING_VENDOR_COUNT_SQL = f"""
            date_trunc('minute', "timestamp") + INTERVAL 1 MINUTE AS window_end, count(*) AS trips
     FROM ({VALID_RIDES_SQL}) GROUP BY 1, 2, 3"""
 
+VENDOR_SESSIONS_SQL = f"""
+    WITH marked AS (
+      SELECT vendorId, "timestamp" AS sent, "timestamp" - lag("timestamp") OVER w > INTERVAL 10 MINUTE AS after_silence
+      FROM ({VALID_RIDES_SQL}) WINDOW w AS (PARTITION BY vendorId ORDER BY "timestamp")
+    ), numbered AS (
+      SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY vendorId ORDER BY sent) AS run FROM marked
+    )
+    SELECT vendorId, min(sent) AS session_start, max(sent) AS session_end, count(*) AS messages
+    FROM numbered GROUP BY vendorId, run"""
+
 ARCHIVE_RIDE_MESSAGES_SQL = f"""
     SELECT "partition", "offset", "timestamp", {", ".join(_FIELDS)} FROM ({VALID_RIDES_SQL})"""
 
