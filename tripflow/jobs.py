@@ -19,7 +19,7 @@ from tripflow.ml import tips
 from tripflow.operators.dedup import limit_for_test_run
 from tripflow.operators.reduce import reduce_by_key
 from tripflow.operators.scoring import score_batches, stand_in_duration
-from tripflow.plans import ingest, layout, models, operations, quality, reports, revenue
+from tripflow.plans import ingest, layout, models, operations, quality, reports, restate, revenue
 from tripflow.plans.refresh import refresh_trip_models
 from tripflow.plans.reports import since
 from tripflow.sources import catalog, landing
@@ -569,6 +569,12 @@ def district_accident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.district_accidents(rows)
 
 
+def accident_black_spots(spark: SparkSession, data_dir: str, radius: float = 100.0) -> DataFrame:
+    """Every road accident with the number of others within 100 metres."""
+    rows, _ = ingest.conform_accidents(_lake(spark, data_dir).landing())
+    return ingest.accident_black_spots(rows, radius)
+
+
 def staged_fhv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared tests of the for-hire models, published as ``fhv_quality_report``."""
     lake = _lake(spark, data_dir)
@@ -577,15 +583,19 @@ def staged_fhv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.publish_table(quality.run_suite(*suite), "fhv_quality_report")
 
 
-def _with_landed(lake: Lake, service: str) -> DataFrame:
-    """Held trips and those of all landed months, loaded under their source period."""
+def _landed(lake: Lake, service: str) -> DataFrame:
+    """The trips of all landed months, loaded under their source period."""
     files, root = lake.landing(), session.workspace(lake.spark)
     period = F.regexp_extract("name", r"_tripdata_(\d{4}-\d{2})", 1)
     months = sorted(r[0] for r in ingest.service_files(files, service).select(period).distinct().collect())
     target = f"{root}/lake/{service}_landed"
     loaded, _ = ingest.load_periods(files, service, months, target, f"{root}/quarantine/{service}_landed")
-    landed = layout.read_periods(lake.spark, target, loaded, ingest.lake_schema(service))
-    return lake.service(service).unionByName(landed.drop("period"))
+    return layout.read_periods(lake.spark, target, loaded, ingest.lake_schema(service)).drop("period")
+
+
+def _with_landed(lake: Lake, service: str) -> DataFrame:
+    """Held trips and those of all landed months."""
+    return lake.service(service).unionByName(_landed(lake, service))
 
 
 def publish_landed_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -597,6 +607,18 @@ def publish_landed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.publish_table(models.monthly_zone_revenue(fact), "dm_monthly_zone_revenue_landed")
 
 
+def restate_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact table and the revenue mart of the trips held, bring
+    both up to date with the landed months by rewriting only the pickup months
+    those touch, and return the revenue rows that changed."""
+    lake, services = _lake(spark, data_dir), ("green", "yellow")
+    held = {service: lake.service(service) for service in services}
+    tables = restate.build_by_month(held, lake.zones(), "fact_trips_current", "dm_monthly_zone_revenue_current")
+    landed = {service: _landed(lake, service) for service in services}
+    trips = {service: held[service].unionByName(landed[service]) for service in services}
+    return restate.restate_months(trips, lake.zones(), restate.pickup_months(landed), *tables)
+
+
 # --- operations ------------------------------------------------------------------------------
 
 
