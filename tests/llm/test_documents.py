@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import regex
 import tiktoken
@@ -176,6 +177,17 @@ def test_benchmark_overlap(spark, docs, texts, empty):
     assert benchmark_overlap.overlap_report(empty, table).count() == 0
 
 
+def test_overlap_index_can_be_read_a_few_segments_at_a_time(spark):
+    # Made-up texts of 120,000 hexadecimal words each.
+    word = lambda n: F.lower(F.hex(F.xxhash64(n, "doc_id")))
+    docs = spark.range(20).select(F.col("id").alias("doc_id")).coalesce(1).withColumn("text", F.array_join(F.transform(F.sequence(F.lit(1), F.lit(120_000)), word), " "))
+    index = benchmark_overlap.build_index(docs)
+    (path,) = index.inputFiles()
+    file = pq.ParquetFile(path.removeprefix("file:")).metadata
+    largest = max(file.row_group(i).total_byte_size for i in range(file.num_row_groups))
+    assert file.num_rows > 5 and largest < 24 << 20
+
+
 def test_edited_benchmark_text_is_found_by_proximity(spark):
     session.prepare(spark)
     item = "a1 b2 c3 d4 e5 f6 g7 h8 i9 j10"

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm import blocks as B
-from tripflow.llm.staging import staged
+from tripflow.llm.staging import LARGE_ROWS, staged
 
 #: Letters of any script but the Latin capitals, and digits.
 WORDS = B.byte_class(bytes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]))
@@ -70,7 +70,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     kind = source.schema["id"].dataType.simpleString()
     rows = source.mapInArrow(post, f"segment long, ids array<{kind}>, sizes array<long>, terms array<long>, counts array<int>, positions array<int>")
-    return staged(rows.withColumn("segment", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("segment")))
+    return staged(rows.withColumn("segment", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("segment")), LARGE_ROWS)
 
 
 class Windows:

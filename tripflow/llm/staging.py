@@ -8,20 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def staged(df: DataFrame) -> DataFrame:
+#: For rows of megabytes: Parquet otherwise first looks at the size of what it
+#: gathers after a hundred rows, and a reader takes a group of rows as a whole.
+LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+
+
+def staged(df: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """The same rows, written once and read back.
 
     Like ``checkpoint`` this cuts the lineage and outlives lost executors, but
     the files are columnar and compressed, which suits large tables.
     """
-    return written(df, None)
+    return written(df, None, options=options)
 
 
-def written(df: DataFrame, path: str | None, *folders: str) -> DataFrame:
+def written(df: DataFrame, path: str | None, *folders: str, options: dict[str, str] | None = None) -> DataFrame:
     """The rows as files under ``path``, else under a new folder of the checkpoint
     folder, with a folder for each value of the columns ``folders``."""
     path = path or f"{df.sparkSession.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").partitionBy(*folders).parquet(path)
+    df.write.options(compression="zstd", **options or {}).partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
