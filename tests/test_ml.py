@@ -149,3 +149,10 @@ def test_tuning_keeps_the_best_trial(spark, small):
     winner = [r for r in results if r["is_best"]]
     assert len(winner) == 1 and winner[0]["eval_rmse"] == min(r["eval_rmse"] for r in results)
     assert best is winner[0]["model"]
+
+
+def test_training_keeps_no_encoded_rows(planted, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(planted), "persist", lambda df, *level: kept.append(df.columns) or df)
+    tips.train(planted)
+    assert kept == []
