@@ -8,6 +8,8 @@ import os
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -291,6 +293,31 @@ def test_backoff_model_uses_more_than_one_word_of_history_by_default(spark):
     assert got[1] > got[2] + 1
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_backoff_scores_do_not_depend_on_how_a_frequent_word_is_dealt(spark, order):
+    """With one task or several for the word, and with its texts read once or twice."""
+    session.prepare(spark)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["the", *"abcdefghij"], [12, *[1] * 10], k=60)) for _ in range(40)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    learned = F.col("doc_id") % 3 != 0
+    models = [backoff_model.train(docs.where(learned).select("text"), order=order, tasks=n) for n in (1, 24)]
+    one, several, once = [{r.doc_id: r.score for r in backoff_model.score(docs, m, learned=which).collect()} for m, which in ((models[0], None), (models[1], None), (models[1], learned))]
+    assert len(one) == len(texts) and one == pytest.approx(several) and one == pytest.approx(once)
+
+
+def test_backoff_model_keeps_less_than_its_texts(spark):
+    session.prepare(spark)
+    rng = random.Random(5)
+    texts = [" ".join(f"word{rng.randrange(2000)}" for _ in range(200)) for _ in range(500)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    kept = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = kept()
+    assert backoff_model.score(docs, backoff_model.train(docs.select("text"))).count() == len(texts)
+    assert kept() - before < sum(map(len, texts))
+
+
 def test_untrained_backoff_model_knows_no_token(docs, empty):
     rows = backoff_model.score(docs, backoff_model.train(empty.select("text"))).collect()
     assert rows and all(r.n_known == 0 and np.isfinite(r.score) for r in rows)
