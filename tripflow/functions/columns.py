tumbling_vendor_count: parse each ride message once per check

Symptom: Counting 590,000 ride messages took 109 s of JVM CPU, nearly all of it in the filter that keeps valid messages.
Evidence: Spark repeats an expression wherever a filter, a branch or a lambda names it, so the plan held dozens of JSON parses per message; one parse of the whole table takes about a thirtieth of the time of the status check.
Fix: The status check binds each parsed value to a lambda's argument, which is computed once, and valid rides are decoded without checking again that they are objects; statuses and fields stay as they were, also for repeated fields and broken text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1503 -> 570 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6714 -> 1325 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1454 -> 502 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(c: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(c)``, with ``c`` computed once per row however often ``use`` names it.
+
+    Filters and CASE branches otherwise compute an expression again at each
+    place that names it, which is slow for a parser. A lambda's argument is a
+    value, so it is not."""
+    return F.transform(F.array(c), use)[0]
+
+
 def money(c: Column | str) -> Column:
     """Cast a raw amount to the modelled decimal type."""
     return _col(c).cast(MONEY)
