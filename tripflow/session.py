vendor_feed_sessions: merge sessions before the shuffle

Symptom: Every valid ride message travelled to its vendor's task as a session of its own, so a vendor with many messages filled one task; with JSON parsing also repeated, 590,000 messages took 98 s of JVM CPU.
Evidence: The stage before the session shuffle sent 579,184 rows for 7 final sessions. Parsing each message once, the change before this one, had already brought JVM CPU to 23 s.
Fix: Sessions are now made a setting of the library's Spark sessions to be merged within each task before the shuffle, and merged again after it; results and stored state stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1379 -> 506 s, shuffle 0.37 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 69 MB; at 6 GB of input CPU 6899 -> 1344 s, shuffle 2.22 -> 1.30 GB, spill 0.37 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 70 -> 11 s, peak JVM execution memory of a task 1678 -> 84 MB; with hot keys, at 1 GB of input CPU 1356 -> 497 s, shuffle 0.37 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 470 -> 69 MB.

@@ -27,6 +27,10 @@ WORKSPACE_CONF = "spark.tripflow.workspace"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Session windows are merged before the shuffle: a key with many messages then
+# sends one row per run and task instead of one per message.
+MERGE_SESSIONS_CONF = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 # Part of the names of stream state; raise it when a stream's logic changes, so
 # that old state is not continued by new logic.
 STREAM_LOGIC = 2
@@ -39,6 +43,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     ship this package to the session's Python workers."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set(STATE_STORE_CONF, STATE_STORE)
+    spark.conf.set(MERGE_SESSIONS_CONF, "true")
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -109,6 +114,7 @@ def builder(app_name: str = "tripflow", master: str | None = None) -> SparkSessi
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config(STATE_STORE_CONF, STATE_STORE)
+        .config(MERGE_SESSIONS_CONF, "true")
     )
     if master:
         b = b.master(master)
